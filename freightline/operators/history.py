@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.functions.dates import ts_lit
-from freightline.operators.ranking import dense_index
+from freightline.operators.ranking import global_rank
 
 
 def max_key(table: DataFrame | None, key_col: str) -> int:
@@ -29,9 +29,13 @@ def max_key(table: DataFrame | None, key_col: str) -> int:
 
 
 def assign_keys(rows: DataFrame, business_key: str, key_col: str, after: int = 0) -> DataFrame:
-    """Give each row a surrogate key ``after + 1, after + 2, ...`` ordered within hash buckets."""
-    keyed = dense_index(rows, [business_key], key_col, start=after + 1)
-    return keyed.select(key_col, *[c for c in rows.columns])
+    """Give each row a surrogate key ``after + 1, after + 2, ...`` in business-key order.
+
+    The rank is computed per range partition (no single-task window), so new
+    keys follow the sort order of the business keys they are given to.
+    """
+    ranked = global_rank(rows, [F.col(business_key).asc_nulls_first()], "_rank")
+    return ranked.select((F.col("_rank") + F.lit(after)).cast("long").alias(key_col), *rows.columns)
 
 
 def changed_condition(compare_columns: Sequence[str]):
