@@ -107,6 +107,20 @@ class Warehouse:
     def _shape(self, name: str, df: DataFrame) -> DataFrame:
         return df.select(columns_of(name)) if name in TABLES else df
 
+    def derived(self, name: str, build) -> DataFrame:
+        """Committed derived table ``name`` (features, segments, ...), built and written once."""
+        df = self.store.read(name)
+        if df is None:
+            df = self.store.write_snapshot(name, build())
+        return df
+
+    def rebuild(self, name: str, build) -> DataFrame:
+        """Build derived table ``name`` and commit it as a new snapshot."""
+        return self.store.write_snapshot(name, build())
+
+    def model_path(self, name: str) -> str:
+        return f"{self.root}/models/{name}"
+
     def side_table(self, name: str) -> DataFrame | None:
         """A reject or report table written by a load (None if never written)."""
         return self.store.read(name)

@@ -17,6 +17,7 @@ def spark():
         .appName("freightline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(folder, "checkpoints"))
         .config("spark.freightline.warehouse.dir", os.path.join(folder, "warehouse"))
