@@ -49,8 +49,34 @@ FORECAST_FILE_SCHEMA = "date date, actual double, forecast double"
 
 
 def read_forecast_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read forecast-versus-actual CSV files; ``series`` is each file's base name."""
+    """Read forecast-versus-actual CSV files; ``series`` is named by each file.
+
+    A path may be a single CSV file (``shipment_count.csv``) or a folder of part
+    files written by Spark (``shipment_count.csv/part-...``); the series is the
+    file's or the folder's base name without ``.csv``.
+    """
     df = spark.read.schema(FORECAST_FILE_SCHEMA).option("header", True).csv(list(paths))
-    file_name = F.col("_metadata.file_name")
-    series = F.regexp_replace(file_name, r"(\.[^.]*)*$", "")
+    path = F.col("_metadata.file_path")
+    folder_name = F.regexp_extract(path, r"/([^/]+)/part-[^/]*$", 1)
+    file_name = F.regexp_extract(path, r"/([^/]+)$", 1)
+    base = F.when(folder_name != "", folder_name).otherwise(file_name)
+    series = F.regexp_replace(base, r"\.csv$", "")
     return df.select(series.alias("series"), "date", "actual", "forecast")
+
+
+def write_forecast_files(df: DataFrame, folder: str, series_names: Sequence[str]) -> list[str]:
+    """Write one CSV (with header) per series of ``(series, date, actual, forecast)``; return the paths."""
+    paths = []
+    for name in series_names:
+        path = f"{folder.rstrip('/')}/{name}.csv"
+        (
+            df.where(F.col("series") == name)
+            .select("date", "actual", "forecast")
+            .orderBy("date")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("header", True)
+            .csv(path)
+        )
+        paths.append(path)
+    return paths
