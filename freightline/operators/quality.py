@@ -112,3 +112,32 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     return agg.select(F.col("_rows").alias("rows"), F.inline(entries)).select(
         F.lit(table_name).alias("table_name"), "column_name", F.col("null_count").cast("long").alias("null_count"), "rows"
     )
+
+
+def freight_cost_analysis(costs: DataFrame) -> DataFrame:
+    """Planned versus actual freight cost per shipment with the efficiency ratio planned / actual.
+
+    ``costs`` holds ``(ShipmentID, PlannedFreightCost, ActualFreightCost)``; a zero
+    actual cost gives a null ratio.
+    """
+    return costs.select(
+        "ShipmentID",
+        F.col("PlannedFreightCost").cast("double").alias("PlannedFreightCost"),
+        F.col("ActualFreightCost").cast("double").alias("ActualFreightCost"),
+        F.try_divide(F.col("PlannedFreightCost").cast("double"), F.col("ActualFreightCost").cast("double")).alias(
+            "CostEfficiencyRatio"
+        ),
+    )
+
+
+def freight_cost_check(analysis: DataFrame) -> DataFrame:
+    """Warnings on missing costs and ratios, negative costs and negative ratios."""
+    rules = [
+        Rule(f"null_{c}", WARNING, F.count_if(F.col(c).isNull() | F.isnan(c)))
+        for c in ("PlannedFreightCost", "ActualFreightCost", "CostEfficiencyRatio")
+    ] + [
+        Rule("negative_planned_cost", WARNING, F.count_if(F.col("PlannedFreightCost") < 0)),
+        Rule("negative_actual_cost", WARNING, F.count_if(F.col("ActualFreightCost") < 0)),
+        Rule("negative_efficiency_ratio", WARNING, F.count_if(F.col("CostEfficiencyRatio") < 0)),
+    ]
+    return evaluate(analysis, "FreightCostAnalysis", rules)

@@ -132,6 +132,26 @@ class Warehouse:
     def load(self, name: str) -> DataFrame:
         return getattr(self, f"load_{name}")()
 
+    def merge_batch(self, batch: D.DimensionBatch, as_of: dt.datetime) -> DataFrame:
+        """Validate a cleaned dimension batch and merge it at ``as_of`` in one committed write."""
+        return self._merge_dimension(batch, as_of)
+
+    def upsert_invoices(self, sales_invoices: DataFrame | None, purchase_invoices: DataFrame | None) -> DataFrame:
+        """Process an invoice batch as the load does and merge it into FactInvoices by InvoiceID.
+
+        A stored invoice is replaced only when the incoming row wins the one-per-ID
+        rule (later date, then purchase, then greater total), so merging a batch
+        twice changes nothing and the merge of all batches equals one load of all rows.
+        The new state is committed in one write; a failed merge leaves the fact as it was.
+        """
+        staged = FX.stage_invoices(sales_invoices, purchase_invoices)
+        classified = FX.classify_invoices(staged, self.lookups())
+        incoming = classified.where(F.col("reason").isNull()).select(columns_of("FactInvoices"))
+        current = self.store.read("FactInvoices")
+        combined = incoming if current is None else current.select(columns_of("FactInvoices")).unionByName(incoming)
+        merged = FX.one_invoice_per_id(combined)
+        return self.store.write_snapshot("FactInvoices", merged.withColumn("year", F.year("InvoiceDate")), ["year"])
+
     def _merge_dimension(self, batch: D.DimensionBatch, as_of: dt.datetime | None = None) -> DataFrame:
         rows = Q.enforce(batch.report)
         self.reports[batch.table] = rows
