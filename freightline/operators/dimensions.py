@@ -64,7 +64,9 @@ def stage_suppliers(parties: DataFrame) -> DataFrame:
     return parties.where(F.col("IsSupplier") == 1)
 
 
-_PARTY_ORDER = [F.col("LastModifiedOnDate").desc_nulls_last(), F.col("ID").desc_nulls_last()]
+def _party_order():
+    """Latest modification first (nulls last), then the larger partner ID."""
+    return [F.col("LastModifiedOnDate").desc_nulls_last(), F.col("ID").desc_nulls_last()]
 
 
 def customer_batch(parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DimensionBatch:
@@ -103,7 +105,7 @@ def customer_batch(parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Di
             Q.repeated_rows_rule("CustomerID", Q.WARNING),
         ],
     )
-    one = keep_first(cleaned, ["CustomerID"], _PARTY_ORDER)
+    one = keep_first(cleaned, ["CustomerID"], _party_order())
     rows = one.select(
         "CustomerID", "CustomerName", "CustomerType", "CustomerCategory", "CustomerCountry",
         "CustomerCity", "CustomerRegion", "CustomerSegment", "IsActive",
@@ -144,7 +146,7 @@ def supplier_batch(parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Di
             Q.repeated_rows_rule("SupplierID", Q.WARNING),
         ],
     )
-    one = keep_first(cleaned, ["SupplierID"], _PARTY_ORDER)
+    one = keep_first(cleaned, ["SupplierID"], _party_order())
     rows = one.select(
         "SupplierID", "SupplierName", "SupplierType", "SupplierCountry", "SupplierCity",
         "SupplierRegion", "IsActive",
