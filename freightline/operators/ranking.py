@@ -1,9 +1,7 @@
 """One-row-per-key selection, duplicate reports, surrogate keys and global ranks.
 
 None of these puts a whole table into one task: windows are partitioned by the
-business key, surrogate keys are numbered inside hash buckets and offset by a
-tiny per-bucket count table, and global ranks are numbered inside range
-partitions chosen by Spark's sampling range partitioner.
+business key, and global ranks are numbered inside sorted ranges of rows.
 """
 
 from __future__ import annotations
@@ -13,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket counts are one row per bucket, so they are always safe to broadcast.
-DEFAULT_KEY_BUCKETS = 64
+from freightline.session import cut_lineage
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -30,76 +27,37 @@ def split_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return ranked.where("_rn = 1").drop("_rn"), ranked.where("_rn > 1").drop("_rn")
 
 
-def repeated_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once (nulls form their own key)."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_n", F.count(F.lit(1)).over(w)).where("_n > 1").drop("_n")
-
-
-def surplus_duplicate_count(df: DataFrame, key: str) -> Column:
-    """Aggregate expression: rows beyond the first per key."""
-    return F.count(F.lit(1)) - F.count_distinct(F.col(key)) - F.when(
-        F.count_if(F.col(key).isNull()) > 0, F.count_if(F.col(key).isNull()) - 1
-    ).otherwise(0)
-
-
-def dense_index(
-    df: DataFrame,
-    order: Sequence[str],
-    out_col: str,
-    start: Column | int = 1,
-    buckets: int = DEFAULT_KEY_BUCKETS,
-) -> DataFrame:
-    """Number rows ``start, start+1, ...`` without a single-partition window.
-
-    Rows are hashed into ``buckets`` by ``order``, numbered inside their bucket
-    by ``order``, and shifted by the running count of the buckets before them.
-    The numbering is deterministic for a given set of rows, whatever their
-    partitioning, as long as ``order`` is unique.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        tagged.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (start_col + F.col("_offset") + F.col("_within") - 1).cast("long"))
-        .drop("_bucket", "_within", "_offset")
-    )
-
-
 def global_rank(
     df: DataFrame,
     order: Sequence[Column],
     out_col: str,
-    partitions: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank 1..n over the whole table by a total ``order``.
+    """Rank rows 1..n by a total ``order``, over the whole table or per group of ``within`` columns.
 
-    ``repartitionByRange`` samples the sort key (ties in the measure are split by
-    the remaining order columns, so a hot value does not land in one task), each
-    range is numbered locally, and the running row count of the ranges before it
-    is added from a broadcast table with one row per range.
+    Rows are sorted into ranges once and that layout is written to the shared
+    checkpoint folder, so counting the rows of each range and numbering them see
+    the same ranges. A range, not a group, is what one task holds: a group with a
+    third of all rows is spread over many tasks.
     """
-    n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    groups = [F.col(c) for c in within]
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = cut_lineage(
+        df.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumns({"_part": F.spark_partition_id(), "_pos": local})
+    )
+    runs = ranged.groupBy("_part", *within).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
+    runs = runs.select(
+        F.col("_part").alias("_p"), *[F.col(c).alias(f"_g{i}") for i, c in enumerate(within)], shift.alias("_shift")
+    )
+    same = [F.col("_part") == F.col("_p")] + [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(within)]
     return (
-        ranged.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_part", "_within", "_offset")
+        ranged.join(runs, same)
+        .withColumn(out_col, F.col("_pos") + F.col("_shift"))
+        .drop("_part", "_pos", "_p", "_shift", *[f"_g{i}" for i in range(len(within))])
     )
 
 
