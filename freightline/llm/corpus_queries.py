@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import quality_rules
+from freightline.llm import quality_rules, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_rule_ablations(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each rule of the current policy: documents that fail it and those that it alone rejects."""
     return quality_rules.ablations(quality_rules.quality_ledger(_table(spark, source_dir, "documents")), "v1")
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, source_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
