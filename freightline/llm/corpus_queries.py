@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import quality_rules, simhash
+from freightline.llm import decontamination, quality_rules, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,16 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in a benchmark passage, and a digest of the items they come from."""
+    found = decontamination.leaked_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
