@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, quality_rules, simhash
+from freightline.llm import decontamination, quality_rules, sharding, simhash
+
+#: Shards that the training documents are dealt into.
+SHARDS = 40
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,17 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A shuffled manifest: the shard and position of every document, its size in bytes and its checksum.
+
+    A document counts 16 bytes besides its text. Shards hold equal numbers of documents.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    manifest = _table(spark, source_dir, "documents").select(
+        "doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.shuffle_into_shards(manifest, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
