@@ -5,10 +5,13 @@ Each function takes ``(spark, source_dir)``, reads whole tables and returns one
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, quality_rules, sharding, simhash
+from freightline.llm import decontamination, quality_rules, sharding, simhash, warc
+from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
 SHARDS = 40
@@ -67,3 +70,23 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shuffle_into_shards(manifest, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page as WARC records, read the archives back and describe each capture.
+
+    Each run writes to a new folder beside the session's checkpoints.
+    """
+    folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_warc(_table(spark, source_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder)
+    # the pages themselves are checked by their digests and need not travel any further
+    slim = records.withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    notes = F.col("metadata")
+    return warc.captures(slim).select(
+        warc.warc_field(notes, "page-id").cast("long").alias("page_id"),
+        warc.warc_field(notes, "payload-length").cast("long").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        warc.warc_field(notes, "refers-to-page").cast("long").alias("refers_to"),
+    )
