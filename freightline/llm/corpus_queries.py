@@ -5,22 +5,31 @@ Each function takes ``(spark, source_dir)``, reads whole tables and returns one
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, quality_rules, sharding, simhash, warc
+from freightline.llm import decontamination, pieces, quality_rules, sharding, simhash, warc
 from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
 SHARDS = 40
 
+#: The vocabulary's file name in the folder that TOKENIZER_DIR names.
+PIECES = "piece_bpe_32k.model"
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def piece_model() -> pieces.PieceModel:
+    """The vocabulary of the training corpus."""
+    return pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measurements, failed rules and the verdict of the current quality policy for every document."""
     judged = quality_rules.quality_ledger(_table(spark, source_dir, "documents"))
@@ -90,3 +99,20 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         warc.warc_field(notes, "refers-to-page").cast("long").alias("refers_to"),
     )
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives the text back."""
+    model = piece_model()
+    encoded = _table(spark, source_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.encoder(spark, model)("text").alias("piece_ids")
+    )
+    same = pieces.decoder(spark, model)("piece_ids") == F.replace("text", F.lit(pieces.SPACE), F.lit(" "))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("restored"))
+
+
+def document_piece_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of pieces that every document costs, beside its length."""
+    counted = pieces.piece_counter(spark, piece_model())
+    documents = _table(spark, source_dir, "documents")
+    return documents.select("doc_id", "lang", "source", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), counted("text").alias("n_pieces"))
