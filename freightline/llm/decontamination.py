@@ -91,7 +91,8 @@ def leaked_passages(documents: DataFrame, items: DataFrame, id: str = "doc_id",
         _union_length(F.array_sort(F.collect_set(F.struct(begin.alias("a"), end.alias("b"))))).alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
-    return scanned.join(hits, "text_key", "left").select(
+    # written apart, so that Spark can split the join where one text has very many copies
+    return scanned.join(cut_lineage(hits), "text_key", "left").select(
         F.col("id").alias(id),
         "text_key",
         "n_words",
