@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, pieces, quality_rules, sharding, simhash, warc
+from freightline.llm import decontamination, licenses, pieces, quality_rules, sharding, simhash, warc
 from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
@@ -116,3 +116,13 @@ def document_piece_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = pieces.piece_counter(spark, piece_model())
     documents = _table(spark, source_dir, "documents")
     return documents.select("doc_id", "lang", "source", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), counted("text").alias("n_pieces"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence of every document, stated in its text or by its folder.
+
+    Documents lie in one folder per source, with one folder per language in it.
+    """
+    documents = _table(spark, source_dir, "documents")
+    files = documents.select("doc_id", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"), "text")
+    return licenses.scan_licences(files).select("doc_id", "path", "licence.*")
