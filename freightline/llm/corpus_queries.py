@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, licenses, pieces, quality_rules, sharding, simhash, warc
+from freightline.llm import decontamination, licenses, pieces, pii, quality_rules, sharding, simhash, warc
 from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
@@ -126,3 +126,13 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents")
     files = documents.select("doc_id", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"), "text")
     return licenses.scan_licences(files).select("doc_id", "path", "licence.*")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans with what the tagger adds."""
+    documents = _table(spark, source_dir, "documents")
+    found = documents.select("doc_id", pii.span_finder(spark, pii.train_tagger(documents))("text").alias("spans"))
+    usual = F.filter("spans", lambda s: ~s["learned"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
