@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, licenses, pieces, pii, quality_rules, sharding, simhash, warc
+from freightline.llm import decontamination, licenses, pieces, pii, quality_rules, sharding, simhash, suffix_tree, warc
 from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
@@ -136,3 +136,9 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     counts = [F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them, and under their word frequencies alone."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return suffix_tree.score_texts(_table(spark, source_dir, "documents"), held_out)
