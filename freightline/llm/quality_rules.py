@@ -85,7 +85,9 @@ def quality_ledger(documents: DataFrame, text: str = "text", into: str = "ledger
         _covered_words(repeats).alias("n_repeat_words"),
         F.col(p + "capitals").cast("long").alias("n_capitals"),
     )
-    measured = measured.select(*[F.col(c) for c in documents.columns if c.lower() != into.lower()], numbers.alias(p))
+    # a generated column: a later filter on it then stays above the measurements instead of repeating them
+    once = F.explode(F.array(numbers)).alias(p)
+    measured = measured.select(*[F.col(c) for c in documents.columns if c.lower() != into.lower()], once)
     bits = [f"if({_on(rule, p)}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values())]
     return measured.withColumn(into, F.col(p).withField("failed", F.expr(" | ".join(bits)))).drop(p)
 
