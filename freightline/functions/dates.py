@@ -20,8 +20,8 @@ UNKNOWN_EFFECTIVE = dt.datetime(1900, 1, 1)
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, the same in every session and process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_key(c: str | Column) -> Column:

@@ -100,8 +100,8 @@ def lookup_name_key(c: str | Column) -> Column:
 def parse_decimal_text(c: str | Column) -> Column:
     """Read text as a finite decimal number, surrounding white space ignored.
 
-    Text that is not a number (``abc``, ``NaN``, ``inf``) and null give null;
-    ``try_cast`` keeps ANSI mode from raising.
+    Text that is not a number (``abc``, ``30d``, ``NaN``, ``inf``) and null give null.
     """
-    value = strip_unicode(c).try_cast("double")
+    text = strip_unicode(c)
+    value = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)

@@ -147,18 +147,26 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- delivery
 
 
+def delivery_variance() -> Column:
+    """Calendar days from planned to actual arrival of a fact row; null while in transit."""
+    return calendar_days("PlannedArrivalDate", "ActualArrivalDate").cast("int")
+
+
+def on_time_flag() -> Column:
+    return F.when(delivery_variance() <= 0, 1).otherwise(0).cast("int")
+
+
 def shipment_performance(fact_shipments: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Delivery variance in calendar days (actual - planned) and an on-time flag per shipment.
 
     ``scores`` is an optional ``(ShipmentID, CustomerSatisfactionScore)`` table.
     """
-    variance = calendar_days("PlannedArrivalDate", "ActualArrivalDate").cast("int")
     perf = fact_shipments.select(
         F.col("ShipmentID").alias("ShipmentKey"),
         F.col("PlannedArrivalDate").alias("PlannedDeliveryDate"),
         F.col("ActualArrivalDate").alias("ActualDeliveryDate"),
-        variance.alias("DeliveryVariance"),
-        F.when(variance <= 0, 1).otherwise(0).cast("int").alias("OnTimeDeliveryFlag"),
+        delivery_variance().alias("DeliveryVariance"),
+        on_time_flag().alias("OnTimeDeliveryFlag"),
     )
     if scores is None:
         return perf.withColumn("CustomerSatisfactionScore", F.lit(None).cast("double"))
@@ -283,10 +291,8 @@ def density_curve(values: DataFrame, value_col: str, points: int = 200) -> DataF
 
 
 def with_performance(fact_shipments: DataFrame) -> DataFrame:
-    perf = shipment_performance(fact_shipments).select(
-        F.col("ShipmentKey").alias("ShipmentID"), "DeliveryVariance", "OnTimeDeliveryFlag"
-    )
-    return fact_shipments.join(perf, "ShipmentID", "left")
+    """The fact with each shipment's delivery variance and on-time flag."""
+    return fact_shipments.withColumns({"DeliveryVariance": delivery_variance(), "OnTimeDeliveryFlag": on_time_flag()})
 
 
 def with_lane(fact_shipments: DataFrame, dim_location: DataFrame) -> DataFrame:

@@ -336,7 +336,7 @@ def payment_term_batch(payment_terms: DataFrame) -> DimensionBatch:
         F.col("ID").cast("string").alias("PaymentTermID"),
         strip_unicode("Designation").alias("PaymentTermName"),
         F.lit(True).alias("IsActive"),
-        F.coalesce(parse_decimal_text("NumOfDays").cast("int"), F.lit(0)).alias("PaymentDays"),
+        F.coalesce(parse_decimal_text("NumOfDays").try_cast("int"), F.lit(0)).alias("PaymentDays"),
     )
     report = Q.evaluate(
         rows,

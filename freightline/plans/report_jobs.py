@@ -43,9 +43,9 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery variance against plan and an on-time flag per shipment."""
+    """Delivery variance against plan and an on-time flag per shipment, kept as a table of the warehouse."""
     wh = _wh(spark, source_dir)
-    return A.shipment_performance(wh.table("FactShipments"))
+    return wh.derived("analytics/shipment_performance", lambda: A.shipment_performance(wh.table("FactShipments")), ("FactShipments",))
 
 
 def shipment_performance_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The warehouse: loads of the eight dimensions and two facts from a source folder.
 
-``Warehouse(spark, source_dir)`` reads the operational tables from
-``source_dir`` and keeps the star schema in a ``TableStore`` under the shared
-warehouse root (see ``freightline.session``), one namespace per source folder
-and library version. ``load_<table>`` always runs the load (validate, merge or
+``Warehouse(spark, source_dir, root)`` reads the operational tables from
+``source_dir`` and keeps the star schema in the folder ``root``. Another source
+folder, a later day's for example, can be loaded into the same root: keys and
+history are kept. Without ``root`` each source folder has a warehouse of its
+own under the session's warehouse root (see ``freightline.session``). ``load_<table>`` always runs the load (validate, merge or
 append, write); ``table(name)`` returns the committed table and loads it first
 only if it was never committed, which is what the analytics use.
 
@@ -16,14 +17,11 @@ committed tables, so keys given before the stop are kept.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
-from pathlib import Path
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import freightline
 from freightline.functions.dates import DEFAULT_AS_OF
 from freightline.operators import dimensions as D
 from freightline.operators import facts as FX
@@ -58,24 +56,13 @@ SURROGATE_KEYS = {
 }
 
 
-def _code_fingerprint() -> str:
-    """Hash of the library sources, so tables written by other code are never reused."""
-    digest = hashlib.sha1(freightline.__version__.encode())
-    for path in sorted(Path(freightline.__file__).parent.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-_FINGERPRINT = _code_fingerprint()
-
-
-def namespace_for(source_dir: str, as_of: dt.datetime) -> str:
-    key = f"{os.path.abspath(source_dir) if '://' not in source_dir else source_dir}|{as_of.isoformat()}|{_FINGERPRINT}"
-    return hashlib.sha1(key.encode()).hexdigest()[:16]
+def warehouse_home(spark: SparkSession, source_dir: str) -> str:
+    """The folder of a source folder's warehouse under the session's warehouse root."""
+    return f"{warehouse_root(spark)}/{re.sub(r'[^A-Za-z0-9.]+', '_', source_dir).strip('_')}"
 
 
 class Warehouse:
-    """Star schema of one source folder, written under the shared warehouse root."""
+    """The star schema in one root folder, fed from a source folder."""
 
     def __init__(
         self,
@@ -87,7 +74,7 @@ class Warehouse:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self.root = root or f"{warehouse_root(spark)}/{namespace_for(source_dir, as_of)}"
+        self.root = root or warehouse_home(spark, source_dir)
         self.store = TableStore(spark, self.root)
         self.reports: dict[str, list] = {}
 
@@ -107,19 +94,33 @@ class Warehouse:
     def _shape(self, name: str, df: DataFrame) -> DataFrame:
         return df.select(columns_of(name)) if name in TABLES else df
 
-    def derived(self, name: str, build) -> DataFrame:
-        """Committed derived table ``name`` (features, segments, ...), built and written once."""
-        df = self.store.read(name)
-        if df is None:
-            df = self.store.write_snapshot(name, build())
-        return df
-
-    def rebuild(self, name: str, build) -> DataFrame:
+    def state(self, *names: str) -> str:
+        """The committed versions of tables, loaded first if need be; another text once one of them changes."""
+        for name in names:
+            self.table(name)
+        return ",".join(f"{name}={self.store.commits(name)[-1]['version']}" for name in names)
+
+    def derived(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
+        """Table ``name`` built from the tables ``inputs``; built anew when one of them has changed since."""
+        state = self.state(*inputs)
+        log = self.store.commits(name)
+        if log and log[-1]["inputs"] == state:
+            return self.store.read(name)
+        return self.store.write_snapshot(name, build(), inputs=state)
+
+    def rebuild(self, name: str, build, inputs: tuple[str, ...] = ()) -> DataFrame:
         """Build derived table ``name`` and commit it as a new snapshot."""
-        return self.store.write_snapshot(name, build())
+        return self.store.write_snapshot(name, build(), inputs=self.state(*inputs))
 
-    def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
+    def model_path(self, name: str, inputs: tuple[str, ...]) -> str:
+        """Where the model fitted to the present state of ``inputs`` is kept."""
+        return f"{self.root}/models/{name}/{self.state(*inputs).replace('=', '-').replace(',', '_')}"
+
+    def _report(self, table: str, report: DataFrame) -> None:
+        """Fail on a broken critical rule, and store what all rules found."""
+        found = Q.enforce(report)
+        self.reports[table] = found
+        self.store.write_snapshot(f"reports/{table}_quality", self.spark.createDataFrame(found, report.schema))
 
     def side_table(self, name: str) -> DataFrame | None:
         """A reject or report table written by a load (None if never written)."""
@@ -153,8 +154,7 @@ class Warehouse:
         return self.store.write_snapshot("FactInvoices", merged.withColumn("year", F.year("InvoiceDate")), ["year"])
 
     def _merge_dimension(self, batch: D.DimensionBatch, as_of: dt.datetime | None = None) -> DataFrame:
-        rows = Q.enforce(batch.report)
-        self.reports[batch.table] = rows
+        self._report(batch.table, batch.report)
         if batch.rejects is not None:
             self.store.write_snapshot(f"rejects/{batch.table}", batch.rejects)
         key = SURROGATE_KEYS[batch.table]
@@ -175,26 +175,29 @@ class Warehouse:
 
     def load_DimEquipment(self) -> DataFrame:
         batch = D.equipment_batch(self.source("equipment"), self.source("operation_types"))
-        return self._merge_dimension(batch)
+        merged = self._merge_dimension(batch)
+        self.store.write_snapshot("reports/DimEquipment_unexpected_types", D.unexpected_equipment_types(batch.rows))
+        return merged
 
     def load_DimLocation(self) -> DataFrame:
         return self._merge_dimension(D.location_batch(self.source("places")))
 
     def load_DimFreightType(self) -> DataFrame:
         batch = D.freight_type_batch(self.source("freight_types"))
-        self.reports[batch.table] = Q.enforce(batch.report)
+        self._report(batch.table, batch.report)
         return self.store.write_snapshot(batch.table, H.replace_all(batch.rows, batch.business_key, "FreightTypeKey"))
 
     def load_DimPaymentTerm(self) -> DataFrame:
         batch = D.payment_term_batch(self.source("payment_terms"))
-        self.reports[batch.table] = Q.enforce(batch.report)
+        self._report(batch.table, batch.report)
+        self.store.write_snapshot(f"rejects/{batch.table}", batch.rejects)
         current = self.store.read(batch.table)
         nxt = H.append_new_keys(current, batch.rows, batch.business_key, "PaymentTermKey")
         return self.store.write_snapshot(batch.table, nxt)
 
     def load_DimDate(self) -> DataFrame:
         dim = D.date_dimension(self.spark)
-        self.reports["DimDate"] = Q.enforce(D.date_report(dim))
+        self._report("DimDate", D.date_report(dim))
         return self.store.write_snapshot("DimDate", dim)
 
     def lookups(self) -> FX.Lookups:
@@ -211,7 +214,7 @@ class Warehouse:
         return FX.Lookups(**frames, sizes=sizes)
 
     def _append_fact(self, batch: FX.FactBatch, id_col: str, date_col: str) -> DataFrame:
-        self.reports[batch.table] = Q.enforce(batch.report)
+        self._report(batch.table, batch.report)
         self.store.write_snapshot(f"rejects/{batch.table}", batch.rejects)
         self.store.write_snapshot(f"rejects/{batch.table}_unmatched_names", batch.unmatched_names)
         self.store.write_snapshot(f"rejects/{batch.table}_duplicates", batch.duplicates)

@@ -36,8 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of written warehouse tables.
 
-    ``spark.freightline.warehouse.dir`` wins when set; otherwise tables live beside
-    the checkpoints, in the shared folder.
+    Set ``spark.freightline.warehouse.dir`` for warehouses that outlast the session;
+    otherwise tables lie beside the session's checkpoints, in the shared folder.
     """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version long, mode string, rows long, committed_at string"
+COMMIT_SCHEMA = "version long, mode string, rows long, committed_at string, inputs string"
 
 
 class TableStore:
@@ -46,11 +46,11 @@ class TableStore:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.table_path(name)}/_commits/*")
                 self._logs[name] = sorted(
-                    [(r["version"], r["mode"], r["rows"]) for r in log.collect()], key=lambda r: r[0]
+                    [(r["version"], r["mode"], r["rows"], r["inputs"]) for r in log.collect()], key=lambda r: r[0]
                 )
             except AnalysisException:
                 self._logs[name] = []
-        return [dict(version=v, mode=m, rows=n) for v, m, n in self._logs[name]]
+        return [dict(version=v, mode=m, rows=n, inputs=i) for v, m, n, i in self._logs[name]]
 
     def visible_versions(self, name: str) -> list[int]:
         log = self.commits(name)
@@ -79,7 +79,7 @@ class TableStore:
         df = self.spark.read.option("basePath", base).parquet(*[f"{base}/batch={v}" for v in non_empty])
         return df.drop("batch")
 
-    def _write(self, name: str, df: DataFrame, mode: str, partition_by: Sequence[str]) -> int:
+    def _write(self, name: str, df: DataFrame, mode: str, partition_by: Sequence[str], inputs: str = "") -> int:
         log = self.commits(name)
         version = (log[-1]["version"] if log else 0) + 1
         path = f"{self.table_path(name)}/batch={version}"
@@ -94,15 +94,18 @@ class TableStore:
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
             rows = 0
         record = self.spark.createDataFrame(
-            [(version, mode, rows, dt.datetime.now(dt.timezone.utc).isoformat())], COMMIT_SCHEMA
+            [(version, mode, rows, dt.datetime.now(dt.timezone.utc).isoformat(), inputs)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("overwrite").json(f"{self.table_path(name)}/_commits/{version}")
-        self._logs.setdefault(name, []).append((version, mode, rows))
+        self._logs.setdefault(name, []).append((version, mode, rows, inputs))
         return version
 
-    def write_snapshot(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's visible content with ``df``; return the committed table."""
-        self._write(name, df, "snapshot", partition_by)
+    def write_snapshot(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), inputs: str = "") -> DataFrame:
+        """Replace the table's visible content with ``df``; return the committed table.
+
+        ``inputs`` notes what the table was made from.
+        """
+        self._write(name, df, "snapshot", partition_by, inputs)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
