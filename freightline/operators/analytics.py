@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.functions.dates import (
+    OPEN_EXPIRY,
     DEFAULT_AS_OF,
     calendar_days,
     floor_days_elapsed,
@@ -22,6 +23,7 @@ from freightline.functions.dates import (
     ts_lit,
     week_start_monday,
 )
+from freightline.functions.text import name_match_keys
 from freightline.operators import quality as Q
 from freightline.operators.ranking import global_rank, rank_quartile
 
@@ -31,9 +33,9 @@ MONEY = "decimal(38,10)"
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of doubles as an exact decimal, null counting 0, returned as double."""
+    """Sum of doubles as an exact decimal, null counting 0, returned as double. An amount too large for it fails."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(F.coalesce(col.try_cast(MONEY), F.lit(0).cast(MONEY))).cast("double")
+    return F.sum(F.coalesce(col.cast(MONEY), F.lit(0).cast(MONEY))).cast("double")
 
 
 def safe_ratio(num: Column, den: Column, when_zero: Column) -> Column:
@@ -343,6 +345,25 @@ def lane_performance(fact_shipments: DataFrame, dim_location: DataFrame) -> Data
     )
 
 
+def lane_delay_by_mode(fact_shipments: DataFrame, dim_location: DataFrame, dim_freight: DataFrame) -> DataFrame:
+    """Mean delivery variance per lane, freight mode and month, and its distance from the mode's mean that month."""
+    late = fact_shipments.withColumn("_days", delivery_variance()).where(F.col("_days").isNotNull())
+    keys = ["OriginLocationKey", "DestinationLocationKey", "FreightTypeKey"]
+    sums = late.groupBy(*keys, month_start("ShipmentDate").alias("month")).agg(F.count(F.lit(1)).alias("_n"), F.sum("_days").alias("_days"))
+    modes = dim_freight.select("FreightTypeKey", "FreightTypeID")
+    lanes = with_lane(sums, dim_location).join(F.broadcast(modes), "FreightTypeKey", "left")
+    lane = ["OriginLocationID", "DestinationLocationID", "FreightTypeID", "month"]
+    lanes = lanes.groupBy(*lane).agg(F.sum("_n").alias("shipment_count"), F.sum("_days").alias("_days"))
+    usual = lanes.groupBy(F.col("FreightTypeID").alias("_mode"), F.col("month").alias("_month")).agg(
+        (F.sum("_days") / F.sum("shipment_count")).alias("mode_avg_variance")
+    )
+    same = F.col("FreightTypeID").eqNullSafe(F.col("_mode")) & F.col("month").eqNullSafe(F.col("_month"))
+    average = F.col("_days") / F.col("shipment_count")
+    return lanes.join(usual, same).select(
+        *lane, "shipment_count", average.alias("avg_variance"), "mode_avg_variance", (average - F.col("mode_avg_variance")).alias("lane_effect")
+    )
+
+
 def freight_type_monthly(fact_shipments: DataFrame, dim_freight: DataFrame) -> DataFrame:
     ft = dim_freight.select("FreightTypeKey", "FreightTypeID")
     return (
@@ -406,6 +427,47 @@ def cash_due_weekly(fact_invoices: DataFrame) -> DataFrame:
     )
 
 
+def supplier_scorecard(purchases: DataFrame, fact_invoices: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """Spend, payment status mix and share of rows set aside per supplier name, spelling aside.
+
+    Names are counted before they are matched, and invoices summed per surrogate key before they meet a name.
+    """
+    deleted = F.coalesce(F.col("IsDeleted") != 0, F.lit(False))
+    rows = purchases.groupBy(F.col("Supplier").alias("name")).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(deleted).alias("_deleted"))
+    known = dim_supplier.select("SupplierKey", "SupplierID", F.col("SupplierName").alias("name"), (F.col("ExpiryDate") == ts_lit(OPEN_EXPIRY)).alias("_current"))
+    names = name_match_keys(rows.select("name").union(known.select("name")).distinct(), "name", "match_key")
+    names = names.select(F.col("name").alias("_name"), F.coalesce("match_key", F.lit("")).alias("match_key"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.join(names, F.col("name").eqNullSafe(F.col("_name")))
+
+    source = keyed(rows).groupBy("match_key").agg(F.sum("_rows").alias("source_rows"), F.sum("_deleted").alias("deleted_rows"))
+    suppliers = keyed(known)
+    ids = suppliers.where("_current and match_key != ''").groupBy("match_key").agg(F.min("SupplierID").alias("SupplierID"))
+    status = F.col("PaymentStatus")
+    counts = {"validated_count": status == 1, "paid_count": status == 2, "pending_count": status == 3, "cancelled_count": status == 4}
+    sums = (
+        fact_invoices.where("InvoiceType = 'Purchase'")
+        .groupBy("SupplierKey")
+        .agg(
+            F.count(F.lit(1)).alias("invoice_count"),
+            *[F.sum(F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))).alias(a) for c, a in (("TotalAmount", "total_amount"), ("NetAmount", "net_amount"))],
+            *[F.count_if(is_).alias(name) for name, is_ in counts.items()],
+        )
+    )
+    measures = [c for c in sums.columns if c != "SupplierKey"]
+    spent = sums.join(suppliers.select("SupplierKey", "match_key"), "SupplierKey").groupBy("match_key").agg(*[F.sum(c).alias(c) for c in measures])
+    card = source.join(ids, "match_key", "left").join(spent, "match_key", "left")
+    unmatched = F.when(F.col("SupplierID").isNull(), F.col("source_rows") - F.col("deleted_rows")).otherwise(0)
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("double" if c.endswith("amount") else "long")
+    return card.select(
+        "match_key", "SupplierID", "source_rows", "deleted_rows", unmatched.alias("unmatched_rows"),
+        ((F.col("deleted_rows") + unmatched) / F.col("source_rows")).alias("set_aside_share"),
+        *[number(c).alias(c) for c in measures],
+        (number("invoice_count") - sum(number(c) for c in counts)).alias("other_count"),
+    )
+
+
 def supplier_monthly_spend(fact_invoices: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     sup = dim_supplier.select("SupplierKey", "SupplierID")
     return (
@@ -427,7 +489,7 @@ def customer_monthly_revenue(fact_invoices: DataFrame, dim_customer: DataFrame)
         fact_invoices.where(F.col("InvoiceType") == "Sales")
         .join(customer_ids(dim_customer), "CustomerKey", "left")
         .groupBy("CustomerID", month_start("InvoiceDate").alias("month"))
-        .agg(F.sum(F.coalesce(F.col("NetAmount").try_cast(MONEY), F.lit(0).cast(MONEY))).alias("_rev"))
+        .agg(F.sum(F.coalesce(F.col("NetAmount").cast(MONEY), F.lit(0).cast(MONEY))).alias("_rev"))
     )
     running = Window.partitionBy("CustomerID").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     in_month = Window.partitionBy("month").orderBy(F.desc("_rev"))

@@ -104,6 +104,18 @@ def lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.lane_performance(wh.table("FactShipments"), wh.table("DimLocation"))
 
 
+def lane_delay_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay per lane, freight mode and month against the mode's average, to tell lane from season."""
+    wh = _wh(spark, source_dir)
+    return A.lane_delay_by_mode(wh.table("FactShipments"), wh.table("DimLocation"), wh.table("DimFreightType"))
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase spend, payment status mix and unusable rows per supplier name."""
+    wh = _wh(spark, source_dir)
+    return A.supplier_scorecard(wh.source("purchase_invoices"), wh.table("FactInvoices"), wh.table("DimSupplier"))
+
+
 def freight_type_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly shipments, weight, volume and goods value per freight mode."""
     wh = _wh(spark, source_dir)
