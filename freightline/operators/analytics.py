@@ -26,6 +26,7 @@ from freightline.functions.dates import (
 from freightline.functions.text import name_match_keys
 from freightline.operators import quality as Q
 from freightline.operators.ranking import global_rank, rank_quartile
+from freightline.session import cut_lineage
 
 # Share of net revenue assumed to be cost when no cost column is supplied.
 DEFAULT_COST_RATIO = 0.6
@@ -38,6 +39,11 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(F.coalesce(col.cast(MONEY), F.lit(0).cast(MONEY))).cast("double")
 
 
+def _money(*columns: str) -> list[Column]:
+    """Exact sums that can be summed again; ``exact_sum`` of them gives the result."""
+    return [F.sum(F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))).alias(c) for c in columns]
+
+
 def safe_ratio(num: Column, den: Column, when_zero: Column) -> Column:
     return F.when(den == 0, when_zero).otherwise(F.try_divide(num, den))
 
@@ -131,8 +137,8 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     Ranks are global (ties by CustomerID) but computed per range partition, so
     no window holds every customer in one task.
     """
-    n = metrics.count()
-    ranked = metrics
+    ranked = cut_lineage(metrics)
+    n = ranked.count()
     for measure in ("Recency", "Frequency", "Monetary"):
         ranked = global_rank(ranked, [F.col(measure).asc_nulls_first(), F.col("CustomerID").asc_nulls_first()], f"_{measure}_rank")
     n_col = F.lit(n)
@@ -410,11 +416,12 @@ def receivables_aging(fact_invoices: DataFrame, dim_customer: DataFrame, as_of:
         .when(days <= 90, "61-90")
         .otherwise("90+")
     )
+    per_key = open_sales(fact_invoices).groupBy("CustomerKey", bucket.alias("bucket"))
     return (
-        open_sales(fact_invoices)
+        per_key.agg(F.count(F.lit(1)).alias("n"), *_money("TotalAmount"))
         .join(customer_ids(dim_customer), "CustomerKey", "left")
-        .groupBy("CustomerID", bucket.alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("invoice_count"), exact_sum("TotalAmount").alias("amount"))
+        .groupBy("CustomerID", "bucket")
+        .agg(F.sum("n").alias("invoice_count"), exact_sum("TotalAmount").alias("amount"))
     )
 
 
@@ -470,12 +477,13 @@ def supplier_scorecard(purchases: DataFrame, fact_invoices: DataFrame, dim_suppl
 
 def supplier_monthly_spend(fact_invoices: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     sup = dim_supplier.select("SupplierKey", "SupplierID")
+    per_key = fact_invoices.where(F.col("InvoiceType") == "Purchase").groupBy("SupplierKey", month_start("InvoiceDate").alias("month"))
     return (
-        fact_invoices.where(F.col("InvoiceType") == "Purchase")
+        per_key.agg(F.count(F.lit(1)).alias("n"), *_money("TotalAmount", "TaxAmount", "NetAmount"))
         .join(sup, "SupplierKey", "left")
-        .groupBy("SupplierID", month_start("InvoiceDate").alias("month"))
+        .groupBy("SupplierID", "month")
         .agg(
-            F.count(F.lit(1)).alias("invoice_count"),
+            F.sum("n").alias("invoice_count"),
             exact_sum("TotalAmount").alias("total_amount"),
             exact_sum("TaxAmount").alias("tax_amount"),
             exact_sum("NetAmount").alias("net_amount"),
@@ -487,9 +495,11 @@ def customer_monthly_revenue(fact_invoices: DataFrame, dim_customer: DataFrame)
     """Monthly net revenue per customer, its running total and the rank within the month."""
     monthly = (
         fact_invoices.where(F.col("InvoiceType") == "Sales")
+        .groupBy("CustomerKey", month_start("InvoiceDate").alias("month"))
+        .agg(*_money("NetAmount"))
         .join(customer_ids(dim_customer), "CustomerKey", "left")
-        .groupBy("CustomerID", month_start("InvoiceDate").alias("month"))
-        .agg(F.sum(F.coalesce(F.col("NetAmount").cast(MONEY), F.lit(0).cast(MONEY))).alias("_rev"))
+        .groupBy("CustomerID", "month")
+        .agg(F.sum("NetAmount").alias("_rev"))
     )
     running = Window.partitionBy("CustomerID").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     in_month = Window.partitionBy("month").orderBy(F.desc("_rev"))

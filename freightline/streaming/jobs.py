@@ -115,8 +115,8 @@ def lane_volume_stream(
 ) -> DataFrame:
     """Running shipment count and weight per lane over the deduplicated shipment lines.
 
-    Each micro-batch upserts the least line per ID, then the lanes of the IDs it
-    touched are recounted from the stored lines of those lanes only.
+    Each micro-batch upserts the least line per ID, and the lanes are counted from
+    the stored lines alone. So a batch that stopped half-way can simply be repeated.
     """
     lines_table, lanes_table = "stream/lane_lines", "stream/lane_volume"
     stream = _least_line_per_id(read_stream(spark, shipments_path, "shipments", max_files_per_trigger))
@@ -127,26 +127,10 @@ def lane_volume_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = store.read(lines_table)
         lines = upsert_least(store, lines_table, batch, ["ID"], FX.shipment_dedup_order())
-        touched = batch.join(lanes_of, "ID_Dossier").select("origin_place", "destination_place")
-        if before is not None:
-            # Lanes a shipment leaves when a lesser line with another dossier arrives.
-            left_behind = before.join(batch.select("ID"), "ID", "left_semi").join(lanes_of, "ID_Dossier")
-            touched = touched.unionByName(left_behind.select("origin_place", "destination_place"))
-        touched = touched.distinct()
-        recount = (
-            lines.join(lanes_of, "ID_Dossier")
-            .join(touched, ["origin_place", "destination_place"], "left_semi")
-            .groupBy("origin_place", "destination_place")
-            .agg(
-                F.count_distinct("ID").alias("shipment_count"),
-                F.sum(F.when(F.col("Poids").isNull() | F.isnan("Poids"), 0.0).otherwise(F.col("Poids"))).alias("total_weight"),
-            )
-        )
-        prior = store.read(lanes_table)
-        result = recount if prior is None else prior.join(touched, ["origin_place", "destination_place"], "left_anti").unionByName(recount)
-        store.write_snapshot(lanes_table, result)
+        weight = F.when(F.col("Poids").isNull() | F.isnan("Poids"), 0.0).otherwise(F.col("Poids"))
+        lanes = lines.join(lanes_of, "ID_Dossier").groupBy("origin_place", "destination_place")
+        store.write_snapshot(lanes_table, lanes.agg(F.count_distinct("ID").alias("shipment_count"), F.sum(weight).alias("total_weight")))
 
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return store.read(lanes_table).select(
