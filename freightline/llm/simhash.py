@@ -81,6 +81,7 @@ def one_per_group(documents: DataFrame, groups: DataFrame, id: str = "doc_id", t
     Rows that repeat both the id and the text of the document to keep are dropped too.
     """
     p = unused_prefix(documents)
+    groups = cut_lineage(groups)  # apart from the count below, Spark can split the copies of one text over tasks
     rows = groups.groupBy(F.col(id).alias(p + "id"), F.col("text_key").alias(p + "key"), "fingerprint", "component_id").count()
     order = F.struct(F.col(p + "id").isNull(), p + "id", p + "key")
     # without any id there is no component_id: such a group is told apart by its text alone
