@@ -161,12 +161,6 @@ def supplier_batch(parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Di
 # ---------------------------------------------------------------- materials
 
 
-def stage_products(materials: DataFrame) -> DataFrame:
-    """Materials with a usable code; names trimmed of spaces (null as ''), flags defaulted."""
-    code = F.upper(strip_unicode("Code"))
-    return materials.withColumn("ProductID", code).where(F.col("ProductID").isNotNull() & (F.col("ProductID") != ""))
-
-
 def product_batch(materials: DataFrame) -> DimensionBatch:
     """Product dimension rows: one version per product code.
 
