@@ -2,7 +2,7 @@
 
 A text is read as tokens: its lower-cased (A-Z) words and one end mark. Two trees of contexts predict them.
 
-* The TABLED most frequent tokens are predicted as wholes. The context is the last marker before them, a
+* The most frequent tokens, TABLED at most, are predicted as wholes. The context is the last marker before them, a
   marker being one of the MARKERS most frequent tokens: words such as these tell the language and the kind of
   text. Positions between two markers share a context.
 * All other tokens share an escape symbol and are spelled byte by byte. Here a context is the last bytes
@@ -14,7 +14,7 @@ the log-likelihood ratio of the two has to reach MIN_GAIN. Frequencies of a kept
 those of its shorter form, and the longest kept context that fits is used.
 
 A spelled token has the same score wherever it stands, so each distinct one is scored once. The most frequent
-HOT tokens go to every task; the rest meet their documents in a join. A task that spells tokens holds one part
+ones, HOT at most, go to every task; the rest meet their documents in a join. A task that spells tokens holds one part
 of the byte tree: contexts are dealt to parts by their last byte, so that one part scores a whole position,
 and the scores of all parts are added.
 
@@ -63,7 +63,7 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     counted = cut_lineage(_count_tokens(rows))
     stats = counted.where("n_train > 0").agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n_train") == 1))
     total, distinct, once = stats.first()
-    tabled = counted.where("n_train > 1").orderBy(F.desc("n_train"), "token").limit(TABLED).toArrow()
+    tabled = _frequent(counted.where("n_train > 1"), "n_train", TABLED)
     place = {token: i for i, token in enumerate(tabled.column("token").to_pylist())}
     counts = tabled.column("n_train").to_numpy().astype(np.int64)
     escaped = total - int(counts.sum())
@@ -120,6 +120,19 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("n_train").alias("n_train"), F.sum(F.col("n_train") + F.col("n_other")).alias("n"))
 
 
+def _frequent(tokens: DataFrame, count: str, most: int) -> pa.Table:
+    """The most frequent tokens, ``most`` at most, largest count first.
+
+    Counts are put into levels, each an eighth of a doubling wide, and whole levels are taken while they fit. So
+    no task has to sort all candidates.
+    """
+    level = F.floor(8 * F.log2(count))
+    sizes = sorted(tokens.groupBy(level).agg(F.count(F.lit(1))).collect(), reverse=True)  # some hundred rows
+    taken = np.searchsorted(np.cumsum([n for _, n in sizes]), most, side="right")
+    lowest = sizes[taken - 1][0] if taken else None
+    return tokens.where(level >= F.lit(lowest)).toArrow().sort_by([(count, "descending"), ("token", "ascending")])
+
+
 def marked_blocks(text: bytes, place: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
     """Tokens of a text in blocks, with the place of each (-1: none) and its context: 1 + the last marker, or 0."""
     last = 0
@@ -288,7 +301,7 @@ def _score_part(counted: DataFrame, tree: SuffixTree, part: int, parts: int) ->
 
 def _sum_hot(rows: DataFrame, scored: DataFrame, place: dict[bytes, int], counts: np.ndarray, following: np.ndarray) -> DataFrame:
     """Sums over the frequent tokens of each document, and its other tokens as they are."""
-    hot = scored.orderBy(F.desc("n"), "token").limit(HOT + len(place)).toArrow()
+    hot = _frequent(scored, "n", HOT + len(place))
     spelled = [(t, n, x) for t, n, x in zip(*(hot.column(c).to_pylist() for c in ("token", "n_train", "score"))) if t not in place]
     places = place | {t: len(place) + i for i, (t, _, _) in enumerate(spelled)}
     n_train = np.concatenate([counts, np.array([n for _, n, _ in spelled], np.int64)])
