@@ -1,8 +1,9 @@
-"""Column names that do not clash with those of the caller's tables."""
+"""Helpers for columns: names that do not clash, and values that are computed only once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_prefix(*frames: DataFrame, start: str = "_w") -> str:
@@ -12,3 +13,12 @@ def unused_prefix(*frames: DataFrame, start: str = "_w") -> str:
     while any(c.startswith(prefix) for c in names):
         prefix += "_"
     return prefix
+
+
+def computed_once(value: Column) -> Column:
+    """The same value as a generated column.
+
+    Spark repeats the expression of an ordinary column wherever later steps use it, in filters too. That is
+    harmful for long expressions and Python functions.
+    """
+    return F.explode(F.array(value))

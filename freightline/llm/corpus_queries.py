@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.llm import decontamination, licenses, pieces, pii, quality_rules, sharding, simhash, suffix_tree, warc
+from freightline.llm.columns import computed_once
 from freightline.session import checkpoint_dir
 
 #: Shards that the training documents are dealt into.
@@ -105,7 +106,7 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives the text back."""
     model = piece_model()
     encoded = _table(spark, source_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.encoder(spark, model)("text").alias("piece_ids")
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), computed_once(pieces.encoder(spark, model)("text")).alias("piece_ids")
     )
     same = pieces.decoder(spark, model)("piece_ids") == F.replace("text", F.lit(pieces.SPACE), F.lit(" "))
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("restored"))

@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 from math import inf
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose pieces a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Characters of text whose words are solved together.
 BLOCK_CHARS = 1 << 20
 
@@ -57,6 +58,11 @@ class PieceModel:
         for name in sorted(self.ids, key=lambda x: (self.rank[x], len(x))):
             self._learn(name)
         self.fits = _Fits(self)
+        #: Finds every piece in a word in one pass.
+        self.edges = ahocorasick.Automaton()
+        for name in self.right:
+            self.edges.add_word(name, name)
+        self.edges.make_automaton()
 
     def _learn(self, name: str) -> None:
         """Find the last merge that makes a piece; a piece that no merge can make is left out."""
@@ -86,17 +92,21 @@ class PieceModel:
 
         The state of a place is the piece that ends there, where it starts, and the number of pieces so far.
         """
-        pieces, fits, longest = self.right, self.fits, self.longest
-        for end in range(len(path), len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
-                if piece in pieces:
-                    before, _, count = path[start]
-                    if not before or fits[before, piece]:
-                        path.append((piece, start, count + 1))
-                        break
-            else:  # a character that the vocabulary lacks stands alone, as its bytes
-                path.append(("", end - 1, path[end - 1][2] + len(word[end - 1].encode())))
+        fits = self.fits
+        for last, piece in self.edges.iter(word, max(0, len(path) - self.longest)):
+            if last + 1 < len(path):
+                continue
+            self._stand_alone(word, path, last)
+            start = last + 1 - len(piece)
+            before, _, count = path[start]
+            if not before or fits[before, piece]:
+                path.append((piece, start, count + 1))
+        self._stand_alone(word, path, len(word))
+
+    def _stand_alone(self, word: str, path: list[tuple[str, int, int]], end: int) -> None:
+        """Characters that the vocabulary lacks stand alone, as their bytes."""
+        for at in range(len(path) - 1, end):
+            path.append(("", at, path[at][2] + len(word[at].encode())))
 
     def encode_word(self, word: str) -> list[int]:
         path: list[tuple[str, int, int]] = [("", 0, 0)]
@@ -104,9 +114,13 @@ class PieceModel:
         found, end = [], len(word)
         while end:
             piece, start, _ = path[end]
-            found.append([self.ids[piece]] if piece else [self.byte_ids[b] for b in word[start:end].encode()])
+            if piece:
+                found.append(self.ids[piece])
+            else:
+                found += [self.byte_ids[b] for b in reversed(word[start:end].encode())]
             end = start
-        return [i for ids in reversed(found) for i in ids]
+        found.reverse()
+        return found
 
     def split(self, text: str | None) -> list[str]:
         """The words of a text, each with the spaces before it."""

@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightline.llm.columns import unused_prefix
+from freightline.llm.columns import computed_once, unused_prefix
 
 BLANKS = r"[ \t-\r]+"
 #: Words in the windows that are compared when looking for repeated passages.
@@ -85,9 +85,7 @@ def quality_ledger(documents: DataFrame, text: str = "text", into: str = "ledger
         _covered_words(repeats).alias("n_repeat_words"),
         F.col(p + "capitals").cast("long").alias("n_capitals"),
     )
-    # a generated column: a later filter on it then stays above the measurements instead of repeating them
-    once = F.explode(F.array(numbers)).alias(p)
-    measured = measured.select(*[F.col(c) for c in documents.columns if c.lower() != into.lower()], once)
+    measured = measured.select(*[F.col(c) for c in documents.columns if c.lower() != into.lower()], computed_once(numbers).alias(p))
     bits = [f"if({_on(rule, p)}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values())]
     return measured.withColumn(into, F.col(p).withField("failed", F.expr(" | ".join(bits)))).drop(p)
 
