@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import textwrap
+from importlib.metadata import distribution
+from importlib.resources import files
 from math import comb
 
 from pyspark.sql import functions as F
@@ -68,6 +71,31 @@ def test_licences_are_read_and_inherited(spark):
     assert licenses.scan_licences(files.limit(0)).count() == 0
 
 
+def _commented(text):
+    """The text as a comment of short lines."""
+    return "\n".join(" * " + line for line in textwrap.wrap(" ".join(text.split()), 50))
+
+
+def test_full_texts_headers_and_mentions_in_prose(spark):
+    texts = {name: (files("freightline.llm") / "licence_texts" / f"{name}.txt").read_text() for name in licenses.FULL_TEXTS}
+    prose = "the wagons were loaded before noon and left for the harbour with all papers signed " * 12
+    cases = {f"full/{name}": (name, text) for name, text in texts.items()}
+    cases |= {f"comment/{name}": (name, f"/*\n * Copyright 2020 A. Writer\n{_commented(text)}\n */\n{prose}") for name, text in texts.items()}
+    cases |= {f"header/{name}": (name, f"/*\n{_commented(text)}\n */\n{prose}") for name, text in licenses.HEADERS}
+    cases |= {
+        "pytest": ("MIT", distribution("pytest").read_text("licenses/LICENSE")),
+        "prose": ("MIT", f"{prose} it was released under the MIT License {prose}"),
+        "title2": ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"),
+        "title3": ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+        "apache": ("Apache-2.0", "Apache License\nVersion 2.0, January 2004"),
+        "driver": (None, f"{prose} he was licensed under the law of 1990 to drive, and his license was blue {prose}"),
+        "house": (None, "Licensed under the House License, Version 7"),
+        "permission": (None, f"{prose} permission to enter is hereby refused {prose}"),
+    }
+    rows = spark.createDataFrame([(key, text) for key, (_, text) in cases.items()], "id string, text string").withColumn("path", F.lit(None).cast("string"))
+    assert {r.id: r.licence.own for r in licenses.scan_licences(rows).collect()} == {key: name for key, (name, _) in cases.items()}
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny_dir):
     documents = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tiny_dir}/labels.parquet")
