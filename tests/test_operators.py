@@ -115,3 +115,17 @@ def test_median_imputation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     got = sorted(r[0] for r in FT.impute_medians(df).collect())
     assert got == [1.0, 2.0, 2.5, 3.0, 10.0]
+
+
+def test_medians_are_found_without_gathering_a_column(spark, monkeypatch):
+    def gathers(*_):
+        raise AssertionError("the aggregate holds all distinct values of a column in one task")
+
+    columns = [F.when(F.col("id") % 7 > 0, F.xxhash64("id") / 1e9).alias("x"), (F.col("id") % 5).cast("int").alias("few"), F.lit(None).cast("double").alias("none")]
+    for n in (1, 2, 20_000, 20_001):
+        df = spark.range(1, n + 1, 1, 7).select(*columns)
+        expected = df.agg(*[F.median(c).alias(c) for c in df.columns]).first().asDict()
+        with monkeypatch.context() as patch:
+            patch.setattr(F, "median", gathers)
+            assert FT.exact_medians(df, df.columns) == expected
+            assert FT.impute_medians(df).where("x is null").count() == 0
