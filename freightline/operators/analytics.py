@@ -492,7 +492,10 @@ def supplier_monthly_spend(fact_invoices: DataFrame, dim_supplier: DataFrame) ->
 
 
 def customer_monthly_revenue(fact_invoices: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Monthly net revenue per customer, its running total and the rank within the month."""
+    """Monthly net revenue per customer, its running total and the rank within the month.
+
+    Equal revenues share the smallest of their numbers in the month's order.
+    """
     monthly = (
         fact_invoices.where(F.col("InvoiceType") == "Sales")
         .groupBy("CustomerKey", month_start("InvoiceDate").alias("month"))
@@ -502,13 +505,15 @@ def customer_monthly_revenue(fact_invoices: DataFrame, dim_customer: DataFrame)
         .agg(F.sum("NetAmount").alias("_rev"))
     )
     running = Window.partitionBy("CustomerID").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    in_month = Window.partitionBy("month").orderBy(F.desc("_rev"))
-    return monthly.select(
+    numbered = global_rank(monthly, [F.desc("_rev"), F.col("CustomerID")], "_number", within=["month"])
+    ranks = numbered.groupBy(F.col("month").alias("_m"), F.col("_rev").alias("_r")).agg(F.min("_number").alias("_rank"))
+    same = F.col("month").eqNullSafe(F.col("_m")) & F.col("_rev").eqNullSafe(F.col("_r"))
+    return numbered.join(ranks, same).select(
         "CustomerID",
         "month",
         F.col("_rev").cast("double").alias("revenue"),
         F.sum("_rev").over(running).cast("double").alias("cumulative_revenue"),
-        F.rank().over(in_month).cast("int").alias("month_rank"),
+        F.col("_rank").cast("int").alias("month_rank"),
     )
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from freightline.operators import analytics as A
 from freightline.operators import dimensions as D
 from freightline.operators import facts as FX
 from freightline.operators import features as FT
@@ -129,3 +130,16 @@ def test_medians_are_found_without_gathering_a_column(spark, monkeypatch):
             patch.setattr(F, "median", gathers)
             assert FT.exact_medians(df, df.columns) == expected
             assert FT.impute_medians(df).where("x is null").count() == 0
+
+
+def test_monthly_revenue_ranks_without_sorting_a_month_in_one_task(spark):
+    invoices = spark.range(0, 600, 1, 3).select(
+        (F.col("id") % 97).alias("CustomerKey"), F.lit("Sales").alias("InvoiceType"),
+        F.make_date(F.lit(2024), (F.col("id") % 3 + 1).cast("int"), F.lit(5)).alias("InvoiceDate"), (F.col("id") % 4 * 10.0).alias("NetAmount"),
+    )
+    customers = spark.range(1, 97).select(F.col("id").alias("CustomerKey"), F.col("id").alias("CustomerID"))
+    result = A.customer_monthly_revenue(invoices, customers)
+    assert "rank(" not in result._jdf.queryExecution().optimizedPlan().toString()
+    got = result.toPandas()
+    assert len(got) == 97 * 3 and got["month_rank"].duplicated().any()
+    assert (got.groupby("month")["revenue"].rank(method="min", ascending=False) == got["month_rank"]).all()
