@@ -45,7 +45,7 @@ _NODE = {
 _SCHEMA = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_chars long, ends_sha256 string, node binary, parent binary, top binary, chars long"
 
 
-def prefix_trie(conversations: DataFrame, id: str = "conv_id", turns: str = "turns") -> DataFrame:
+def prefix_trie(conversations: DataFrame, id: str = "conv_id", turns: str = "turns", shard_turns: int = SHARD_TURNS) -> DataFrame:
     """One row per node, for conversations with an array ``turns`` of ``role`` and ``text``.
 
     ``conv_id`` is the smallest member and ``parent_conv_id`` that of the node above; ``n_leaves`` and ``saved_chars`` cover the
@@ -54,7 +54,7 @@ def prefix_trie(conversations: DataFrame, id: str = "conv_id", turns: str = "tur
     """
     keys = F.transform(F.coalesce(turns, F.array()), _turn_key)
     paths = conversations.select(F.unhex(F.array_join(keys, "")).alias("path"), F.col(id).cast("long").alias("conv_id")).where("conv_id is not null")
-    nodes = cut_lineage(paths.repartitionByRange("path").sortWithinPartitions("path", "conv_id").mapInArrow(_shards, _SCHEMA))
+    nodes = cut_lineage(paths.repartitionByRange("path").sortWithinPartitions("path", "conv_id").mapInArrow(lambda rows: _shards(rows, shard_turns), _SCHEMA))
 
     upper = cut_lineage(_merge_upper(nodes.where("node is not null")))
     lower = nodes.where("node is null")
@@ -128,13 +128,13 @@ class DoubleArray:
             depth += 1
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.RecordBatch]:
     """Nodes of each shard. Equal paths follow each other, with their ids in order."""
     paths, members, size = [], [], 0
     for batch in batches:
         for path, conv_id in zip(*(c.to_pylist() for c in batch.columns)):
             if not paths or path != paths[-1]:
-                if size >= SHARD_TURNS * KEY:
+                if size >= shard_turns * KEY:
                     yield shard_nodes(paths, members)
                     paths, members, size = [], [], 0
                 paths.append(path)
