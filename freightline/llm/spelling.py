@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from freightline.session import cut_lineage
 
 #: Distinct words that a task counts before it passes them on.
-HELD = 400_000
+HELD = 120_000
 
 #: For texts in Latin-1: small letters stay, capitals A-Z become small, all else becomes a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
@@ -64,8 +64,7 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """How often each word occurs: ``word, n``."""
 
     def batch(counts: Counter) -> pa.RecordBatch:
-        names = pa.array([w.decode("latin-1") for w in counts], pa.string())
-        return pa.RecordBatch.from_arrays([names, pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -78,7 +77,8 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
         yield batch(counts)
 
     texts = documents.select(F.col(text).cast("string").alias("text")).where("text != ''")
-    return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return counted.select(F.decode("word", "ISO-8859-1").alias("word"), "n")
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
