@@ -70,13 +70,13 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
         counts = Counter()
         for texts in batches:
             for value in texts.column(0):
-                counts.update(spaced_words(value.as_py()).split())
+                counts.update(spaced_words(value.as_py() or "").split())
                 if len(counts) > HELD:
                     yield batch(counts)
                     counts = Counter()
         yield batch(counts)
 
-    texts = documents.select(F.col(text).cast("string").alias("text")).where("text != ''")
+    texts = documents.select(F.col(text).cast("string").alias("text"))
     counted = texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return counted.select(F.decode("word", "ISO-8859-1").alias("word"), "n")
 
