@@ -1,17 +1,20 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Two finders work together. Patterns find what is written in the usual way. A character tagger, trained on
-what the patterns find in a sample of the corpus, adds what is written a little differently, such as a phone
-number without its plus sign. What it adds must still pass the number checks of its kind and never touches a
-span of the patterns.
-
-Every digit and every @ of every text is looked at; stretches without either hold none of these data.
-Positions count characters (code points), and ends are exclusive. A null or empty text has no spans.
+Two finders work together. Patterns find what is written in the usual way. A character tagger adds what is written
+differently, such as ``name (at) example.com`` or a phone number without its plus sign. It is trained on a sample of
+the corpus: on what the patterns find there, and on the same data rewritten in such ways within the same texts. What it
+adds must still pass the checks of its kind and never touches a span of the patterns.
+
+Every digit, @ and (at) of every text is looked at; stretches without them hold none of these data.
+Positions count characters (code points), and ends are exclusive. A null or empty text has no spans. Where spans of two
+kinds start together, both are kept, in the order of KINDS. Repeated rows each get the same spans. The sample is chosen by
+a hash of the windows, so it does not depend on the order of rows; without rows there is no tagger, and patterns work alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +36,28 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_MARK = re.compile(r"[0-9@]")
+_AT = r"[(\[]at[)\]]"
+_MARKS = rf"[0-9@]|{_AT}"
+_MARK = re.compile(_MARKS)
+_SPELLED_AT = re.compile(rf" ?{_AT} ?")
+#: Other ways to write the data of a kind.
+_REWRITTEN = {
+    "email": (lambda v: v.replace("@", " (at) "), lambda v: v.replace("@", "[at]")),
+    "ip": (lambda v: v.replace(".", "[.]"), lambda v: v.replace(".", " . ")),
+    "card": (lambda v: _fours(v, "."), lambda v: _fours(v, "/")),
+    "phone": (lambda v: v[1:], lambda v: "00" + v[1:], lambda v: re.sub("[ .-]", "/", v[1:])),
+}
 _EDGES = re.compile(r"^[^\w+(]+|[^\w)]+$")
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """What the patterns find, by start and then kind. Takes time in proportion to the text."""
+def pattern_spans(text: str, any_card: bool = False) -> list[Span]:
+    """What the patterns find, by start and then kind. Takes time in proportion to the text.
+
+    With ``any_card``, card numbers need not have the right last digit. A tagger learns from these, since it cannot see that.
+    """
     spans = _emails(text)
     for kind, pattern in _NUMBERS.items():
-        spans += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if plausible(kind, m.group())]
+        spans += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if plausible(kind, m.group(), any_card)]
     return in_order(spans)
 
 
@@ -61,19 +77,27 @@ def _emails(text: str) -> list[Span]:
     return spans
 
 
-def plausible(kind: str, value: str) -> bool:
+def plausible(kind: str, value: str, any_card: bool = False) -> bool:
     """The checks that a value of a kind has to pass, however it is written."""
     if kind == "email":
-        return "@" in value[1:-1] and "." in value
+        return re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", _SPELLED_AT.sub("@", value)) is not None
+    if re.search(r"[^\W\d_]", value):
+        return False
     digits = re.sub(r"[^0-9]", "", value)
     if kind == "ip":
         parts = re.findall(r"[0-9]+", value)
         return len(parts) == 4 and all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or "0") <= 255 for x in parts)
     if kind == "card":
-        return 12 <= len(digits) <= 19 and _luhn(digits)
+        return 12 <= len(digits) <= 19 and (any_card or _luhn(digits))
     return 9 <= len(digits) <= 15
 
 
+def _fours(value: str, between: str) -> str:
+    """The digits of a value in groups of four."""
+    digits = re.sub("[^0-9]", "", value)
+    return between.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+
+
 def _luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -108,9 +132,10 @@ def train_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE)
             rows = [w for t in batch.column(0) for w in labelled_windows(t.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate((pa.string(), pa.binary(), pa.bool_()))], ["text", "tags", "any"])
 
-    marked = documents.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    marked = documents.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike(_MARKS))
     labelled = marked.mapInArrow(windows, "text string, tags binary, any boolean")
-    rows = [r for found in (True, False) for r in labelled.where(F.col("any") == found).limit(sample // 2).collect()]
+    drawn = labelled.orderBy(F.xxhash64("text"), "text", "tags")
+    rows = [r for found in (True, False) for r in drawn.where(F.col("any") == found).limit(sample // 2).collect()]
     if not any(r["any"] for r in rows):
         return None
     tagger = CharTagger(1 + 2 * len(KINDS))
@@ -119,27 +144,42 @@ def train_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE)
 
 
 def labelled_windows(text: str) -> list[tuple[str, bytes, bool]]:
-    """Windows around the spans of a text, once as they are and once with phone numbers without their plus, and around other digits."""
-    spans, found = pattern_spans(text), []
+    """Windows around the marks of a text with their tags; those with personal data also with one span rewritten."""
+    spans, found = pattern_spans(text, any_card=True), []
     tags = np.zeros(len(text) + WINDOW, np.uint8)
     for start, end, kind in spans:
-        tags[start:end] = 2 + 2 * KINDS.index(kind)
-        tags[start] -= 1
+        _tag(tags, start, end, kind)
     padded = text + "\0" * WINDOW
-    last = -WINDOW
+    last, next_span = -WINDOW, 0
     for mark in _MARK.finditer(text):
         if mark.start() >= last + WINDOW:
             last = a = max(0, mark.start() - (7 * mark.start() + 11) % (WINDOW // 2))  # spans lie at many places of a window
-            part, labels = padded[a : a + WINDOW], tags[a : a + WINDOW]
-            found.append((part, labels.tobytes(), bool(labels.any())))
-            plus = part.find("+")
-            if plus >= 0 and labels[plus] == 1 + 2 * KINDS.index("phone"):
-                moved = np.append(np.delete(labels, plus), np.uint8(0))
-                moved[plus] -= 1
-                found.append((part[:plus] + part[plus + 1 :] + "\0", moved.tobytes(), True))
+            labels = tags[a : a + WINDOW]
+            found.append((padded[a : a + WINDOW], labels.tobytes(), bool(labels.any())))
+            while next_span < len(spans) and spans[next_span][0] < a:
+                next_span += 1
+            if next_span < len(spans) and spans[next_span][1] <= a + WINDOW:
+                found += _rewritten(padded, tags, a, spans[next_span])
     return found
 
 
+def _tag(tags: np.ndarray, start: int, end: int, kind: str) -> None:
+    """Mark a span: odd tags begin one, even tags go on with it."""
+    tags[start:end] = 2 + 2 * KINDS.index(kind)
+    tags[start : min(start + 1, end)] -= 1
+
+
+def _rewritten(text: str, tags: np.ndarray, first: int, span: Span) -> Iterator[tuple[str, bytes, bool]]:
+    """The window from ``first`` on with a span written in each other way."""
+    start, end, kind = span
+    for way in _REWRITTEN[kind]:
+        value = way(text[start:end])
+        own = np.zeros(len(value), np.uint8)
+        _tag(own, 0, len(value), kind)
+        labels = np.concatenate([tags[first:start], own, tags[end : end + WINDOW]])[:WINDOW]
+        yield (text[first:start] + value + text[end : end + WINDOW])[:WINDOW], labels.tobytes(), True
+
+
 def span_finder(spark: SparkSession, tagger: CharTagger | None):
     """A column function: all spans of a text, each with whether it was ``learned``."""
     shared = spark.sparkContext.broadcast(tagger)

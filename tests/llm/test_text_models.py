@@ -90,6 +90,32 @@ def test_the_tagger_learns_and_tags_unseen_texts():
     assert pii.redacted("nothing here", tagger) == "nothing here" and pii.redacted(None, tagger) is None
 
 
+def test_a_span_may_lie_at_every_place_of_a_window():
+    for before in range(2 * pii.WINDOW):
+        text = "7" + "." * before + "+49 30 1234567 and 4539 1488 0343 6467"  # made-up numbers
+        for part, tags, _ in pii.labelled_windows(text):
+            assert len(part) == len(tags) == pii.WINDOW and max(tags) <= 2 * len(pii.KINDS)
+
+
+def test_the_tagger_finds_data_written_in_other_ways():
+    """Held-out texts with rewritten data: recall is high, and texts without such data stay as they are."""
+    draw = random.Random(4)
+    texts = list(personal_texts(draw, 700))
+    rows = [w for t in texts[:500] for w in pii.labelled_windows(t)]
+    tagger = CharTagger(1 + 2 * len(pii.KINDS))
+    tagger.fit(np.stack([codes(r[0]) for r in rows]), np.stack([np.frombuffer(r[1], np.uint8) for r in rows]).astype(int), epochs=6)
+    hits = tries = wrong = 0
+    for text in texts[500:]:
+        known, more = pii.spans_of(text, tagger)
+        wrong += len(more)
+        (a, b, kind), *_ = known
+        for way in pii._REWRITTEN[kind]:
+            value = way(text[a:b])
+            known, more = pii.spans_of(text[:a] + value + text[b:], tagger)
+            hits, tries = hits + ((a, a + len(value), kind) in known + more), tries + 1
+    assert hits / tries >= 0.85 and wrong <= 2
+
+
 def test_spans_in_a_table(spark, odd_documents):
     assert pii.train_tagger(odd_documents.limit(0)) is None
     rows = odd_documents.withColumn("text", F.concat("text", F.lit(" x@y.zz 1.2.3.4")))
