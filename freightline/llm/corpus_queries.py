@@ -104,12 +104,9 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives the text back."""
-    model = piece_model()
-    encoded = _table(spark, source_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), computed_once(pieces.encoder(spark, model)("text")).alias("piece_ids")
-    )
-    same = pieces.decoder(spark, model)("piece_ids") == F.replace("text", F.lit(pieces.SPACE), F.lit(" "))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("restored"))
+    encoded = computed_once(pieces.checked_encoder(spark, piece_model())("text")).alias("found")
+    documents = _table(spark, source_dir, "documents").select("doc_id", encoded)
+    return documents.select("doc_id", "found.piece_ids", F.size("found.piece_ids").alias("n_pieces"), "found.restored")
 
 
 def document_piece_counts(spark: SparkSession, source_dir: str) -> DataFrame:

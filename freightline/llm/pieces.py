@@ -10,7 +10,8 @@ Two words that begin alike share the states of their common beginning. Counting
 words of a block in sorted order, which is a walk over their prefix tree: each shared prefix is solved once.
 
 Words never depend on each other, so no shuffle is needed, and tasks hold only the vocabulary and a bounded
-table of recent words. A null or empty text has no pieces. Spaces are written as U+2581, so that character
+table of recent words. A null or empty text has no pieces. Every word has exactly one path, so there are no ties; repeated
+rows each get the same pieces, and an empty table gives none. Spaces are written as U+2581, so that character
 itself decodes to a space; every other text comes back exactly.
 """
 
@@ -30,8 +31,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose pieces a task remembers.
-REMEMBERED = 600_000
+#: Words whose pieces a task remembers, and as many pairs of pieces.
+REMEMBERED = 200_000
 #: Characters of text whose words are solved together.
 BLOCK_CHARS = 1 << 20
 
@@ -130,33 +131,39 @@ class PieceModel:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-class _Fits(dict):
-    """Whether one piece can follow another, for pairs met before."""
+class _Recent(dict):
+    """Results for recent keys, at most REMEMBERED: those used since the last clearing survive the next."""
 
     def __init__(self, model: PieceModel):
         self.model = model
-
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= REMEMBERED:
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.work_out(key)
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        fits = self[pair] = not self.model.merged_across(self.model.right[pair[0]], self.model.left[pair[1]])
-        return fits
+        self[key] = found
+        return found
 
     def __reduce__(self):
         return type(self), (self.model,)
 
 
-class _WordPieces(dict):
-    """Piece ids of recent words."""
+class _Fits(_Recent):
+    """Whether one piece can follow another."""
 
-    def __init__(self, model: PieceModel):
-        self.model = model
+    def work_out(self, pair: tuple[str, str]) -> bool:
+        return not self.model.merged_across(self.model.right[pair[0]], self.model.left[pair[1]])
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = self.model.encode_word(word)
-        return ids
+
+class _WordPieces(_Recent):
+    """Piece ids of words."""
+
+    def work_out(self, word: str) -> tuple[int, ...]:
+        return tuple(self.model.encode_word(word))
 
 
 def word_counts(model: PieceModel, words: set[str]) -> Iterator[tuple[str, int]]:
@@ -183,6 +190,23 @@ def encoder(spark: SparkSession, model: PieceModel):
     return F.arrow_udf(encode, "array<int>")
 
 
+def checked_encoder(spark: SparkSession, model: PieceModel):
+    """A column function: the piece ids of a text, and whether decoding them gives it back (with U+2581 as a space)."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        known = _remembered(shared)
+        ids, restored = [], []
+        for text in texts:
+            value = text.as_py() or ""
+            own = list(chain.from_iterable(map(known.__getitem__, known.model.split(value))))
+            restored.append(known.model.decode(own) == value.replace(SPACE, " "))
+            ids.append(np.array(own, np.int32))
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    return F.arrow_udf(encode, "struct<piece_ids:array<int>,restored:boolean>")
+
+
 def decoder(spark: SparkSession, model: PieceModel):
     """A column function: the text of piece ids."""
     shared = spark.sparkContext.broadcast(model)

@@ -135,7 +135,7 @@ def train_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE)
     marked = documents.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike(_MARKS))
     labelled = marked.mapInArrow(windows, "text string, tags binary, any boolean")
     drawn = labelled.orderBy(F.xxhash64("text"), "text", "tags")
-    rows = [r for found in (True, False) for r in drawn.where(F.col("any") == found).limit(sample // 2).collect()]
+    rows = drawn.where("any").limit(sample // 2).union(drawn.where("not any").limit(sample // 2)).collect()  # as a union, only the chosen rows get here
     if not any(r["any"] for r in rows):
         return None
     tagger = CharTagger(1 + 2 * len(KINDS))

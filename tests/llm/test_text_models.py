@@ -90,6 +90,29 @@ def test_the_tagger_learns_and_tags_unseen_texts():
     assert pii.redacted("nothing here", tagger) == "nothing here" and pii.redacted(None, tagger) is None
 
 
+def test_encoding_is_checked_by_decoding(spark, odd_documents):
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    checked = pieces.checked_encoder(spark, model)("text").alias("found")
+    rows = odd_documents.select("text", checked, pieces.encoder(spark, model)("text").alias("ids")).collect()
+    assert all(r.found.restored and r.found.piece_ids == r.ids for r in rows)
+    assert odd_documents.limit(0).select(checked).count() == 0
+
+
+def test_recent_results_survive_one_clearing(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 4)
+
+    class Doubled(pieces._Recent):
+        worked = 0
+
+        def work_out(self, key):
+            self.worked += 1
+            return 2 * key
+
+    known = Doubled(None)
+    assert [known[i] for i in (1, 2, 3, 1, 4, 1)] == [2, 4, 6, 2, 8, 2]
+    assert known.worked == 4 and len(known) + len(known.older) <= 4
+
+
 def test_a_span_may_lie_at_every_place_of_a_window():
     for before in range(2 * pii.WINDOW):
         text = "7" + "." * before + "+49 30 1234567 and 4539 1488 0343 6467"  # made-up numbers
