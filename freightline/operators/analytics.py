@@ -25,6 +25,8 @@ from freightline.functions.dates import (
 )
 from freightline.functions.text import name_match_keys
 from freightline.operators import quality as Q
+from freightline.operators.history import as_of_join
+from freightline.operators.joins import lookup_join
 from freightline.operators.ranking import global_rank, rank_quartile
 from freightline.session import cut_lineage
 
@@ -553,3 +555,23 @@ def lane_transit_quantiles(fact_shipments: DataFrame, dim_location: DataFrame) -
         "OriginLocationID", "DestinationLocationID", F.col("_n").cast("long").alias("delivered_count"),
         F.col("median_days").cast("int"), F.col("p90_days").cast("int"),
     )
+
+
+def revenue_by_segment_as_invoiced(fact_invoices: DataFrame, dim_customer: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Yearly sales revenue by the segment and category that each customer had when invoiced.
+
+    Customers of one name are one customer here, with the smallest of their IDs, since invoices are matched by name.
+    ``customer_history`` holds the versions of customers; a later version leaves earlier years as they were.
+    """
+    daily = fact_invoices.where("InvoiceType = 'Sales'").groupBy("CustomerKey", "InvoiceDate").agg(F.count(F.lit(1)).alias("invoice_count"), *_money("NetAmount"))
+    keyed = name_match_keys(dim_customer.select("CustomerKey", "CustomerID", "CustomerName", "IsCurrent"), "CustomerName")
+    namesakes = keyed.where("IsCurrent and match_key != ''").groupBy("match_key").agg(F.min("CustomerID").alias("first_id"))
+    ids = keyed.join(namesakes, "match_key", "left").select(F.col("CustomerKey").alias("_key"), F.coalesce("first_id", "CustomerID").alias("CustomerID"))
+    named = lookup_join(daily, ids, ["CustomerKey"], ["_key"], "left")
+    dated = as_of_join(named, customer_history, "CustomerID", "InvoiceDate", "EffectiveDate", ["CustomerSegment", "CustomerCategory"])
+    per_customer = dated.groupBy(F.year("InvoiceDate").alias("year"), "CustomerSegment", "CustomerCategory", "CustomerID").agg(
+        F.sum("invoice_count").alias("invoice_count"), *_money("NetAmount")
+    )
+    return per_customer.groupBy("year", "CustomerSegment", "CustomerCategory").agg(
+        F.count("CustomerID").alias("customer_count"), F.sum("invoice_count").alias("invoice_count"), exact_sum("NetAmount").alias("net_amount")
+    )

@@ -71,6 +71,14 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
+def _rejected_value(values: dict[str, Column]) -> Column:
+    """The source value that the broken rule is about, as text; reads the column ``reason``."""
+    out = F.lit(None).cast("string")
+    for reason, value in values.items():
+        out = F.when(F.col("reason") == reason, value.cast("string")).otherwise(out)
+    return out
+
+
 def reject_count_table(classified: DataFrame, fact: str, reasons: list[str], duplicate_ids: DataFrame) -> DataFrame:
     """One row per (fact, reason) in rule order, zero-count reasons included."""
     spark = classified.sparkSession
@@ -159,12 +167,22 @@ def classify_shipments(
             ("unmatched_location", F.col("OriginLocationKey").isNull() | F.col("DestinationLocationKey").isNull()),
         ]
     )
-    return step.select(
+    value = _rejected_value(
+        {
+            "bad_date": F.to_date("ShipmentDate"),
+            "unmatched_customer": F.col("_name_key"),
+            "unmatched_equipment": F.col("_eq_text"),
+            "unmatched_freight_type": F.col("_ft_text"),
+            "unmatched_location": F.when(F.col("OriginLocationKey").isNull(), F.col("_o_text")).otherwise(F.col("_d_text")),
+        }
+    )
+    return step.withColumn("reason", reason).select(
         *SHIPMENT_SOURCE_COLUMNS,
         F.col("_name_key").alias("ClientKeyText"),
         "DateKey", "ShipmentDate", "DateDepart", "DateArrivee", "DateDepartReel", "DateArriveeReel", "ValMarchandise",
         "CustomerKey", "EquipmentKey", "FreightTypeKey", "OriginLocationKey", "DestinationLocationKey",
-        reason.alias("reason"),
+        "reason",
+        value.alias("RejectedValue"),
     )
 
 
@@ -174,7 +192,7 @@ def _zero_if_missing(c: str) -> Column:
 
 def shipment_fact_rows(kept: DataFrame) -> DataFrame:
     """One fact row per shipment ID from kept classified lines (least line wins)."""
-    one = least_per_key(kept.drop("reason", "ClientKeyText"), ["ID"], shipment_dedup_order())
+    one = least_per_key(kept.drop("reason", "RejectedValue", "ClientKeyText"), ["ID"], shipment_dedup_order())
     return one.select(
         F.col("ID").alias("ShipmentID"),
         "DateKey", "CustomerKey", "EquipmentKey", "FreightTypeKey", "OriginLocationKey", "DestinationLocationKey",
@@ -337,7 +355,10 @@ def classify_invoices(staged: DataFrame, lookups: Lookups) -> DataFrame:
             ("unmatched_supplier", ~is_sale & F.col("PartyKey").isNull()),
         ]
     )
-    return with_term.select(
+    value = _rejected_value(
+        {"bad_date": F.to_date("SourceDate"), "unmatched_customer": F.col("match_key"), "unmatched_supplier": F.col("match_key")}
+    )
+    return with_term.withColumn("reason", reason).select(
         "InvoiceID",
         "InvoiceDate",
         "DateKey",
@@ -358,7 +379,9 @@ def classify_invoices(staged: DataFrame, lookups: Lookups) -> DataFrame:
         "SourceDate",
         F.col("NetAmount").alias("SourceNetAmount"),
         "StatusText",
-        reason.alias("reason"),
+        "SourceTermID",
+        "reason",
+        value.alias("RejectedValue"),
     )
 
 

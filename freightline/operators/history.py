@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.functions.dates import ts_lit
+from freightline.operators.joins import lookup_join
 from freightline.operators.ranking import global_rank
 
 
@@ -103,3 +104,17 @@ def append_new_keys(current: DataFrame | None, batch: DataFrame, business_key: s
 def replace_all(batch: DataFrame, business_key: str, key_col: str) -> DataFrame:
     """Full refresh: the table becomes exactly ``batch`` with keys 1..n."""
     return assign_keys(batch, business_key, key_col).select(key_col, *batch.columns)
+
+
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, effective: str, take: Sequence[str]) -> DataFrame:
+    """Each row with the columns ``take`` of the version of its ``key`` that was in force at time ``at``.
+
+    That is the version with the latest ``effective`` time not after ``at``, or the first one if all are later. Keys without
+    versions get nulls. The few versions of a key travel as one array, so rows are joined by key alone.
+    """
+    one = F.struct(F.col(effective).alias("since"), *take)
+    listed = versions.groupBy(F.col(key).alias("_version_of")).agg(F.array_sort(F.collect_list(one)).alias("_versions"))
+    joined = lookup_join(rows, listed, [key], ["_version_of"], "left")
+    past = F.filter("_versions", lambda v: v["since"] <= F.col(at))
+    version = F.coalesce(F.try_element_at(past, F.lit(-1)), F.try_element_at("_versions", F.lit(1)))
+    return joined.withColumn("_version", version).select(*rows.columns, *[F.col(f"_version.{c}").alias(c) for c in take])

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightline.functions.names import unused_prefix
 from freightline.session import cut_lineage
 
 
@@ -40,25 +41,21 @@ def global_rank(
     the same ranges. A range, not a group, is what one task holds: a group with a
     third of all rows is spread over many tasks.
     """
-    groups = [F.col(c) for c in within]
+    groups, own = [F.col(c) for c in within], unused_prefix(df, start="_rank")
+    part, pos, of, shift = (own + name for name in ("part", "pos", "of", "shift"))
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     ranged = cut_lineage(
         df.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)
-        .withColumns({"_part": F.spark_partition_id(), "_pos": local})
-    )
-    runs = ranged.groupBy("_part", *within).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
-    runs = runs.select(
-        F.col("_part").alias("_p"), *[F.col(c).alias(f"_g{i}") for i, c in enumerate(within)], shift.alias("_shift")
-    )
-    same = [F.col("_part") == F.col("_p")] + [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(within)]
-    return (
-        ranged.join(runs, same)
-        .withColumn(out_col, F.col("_pos") + F.col("_shift"))
-        .drop("_part", "_pos", "_p", "_shift", *[f"_g{i}" for i in range(len(within))])
+        .withColumns({part: F.spark_partition_id(), pos: local})
     )
+    runs = ranged.groupBy(part, *within).agg(F.min(pos).alias(pos), F.count(F.lit(1)).alias(shift))
+    earlier = Window.partitionBy(*within).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(shift).over(earlier), F.lit(0)) - F.col(pos) + 1
+    runs = runs.select(F.col(part).alias(of), *[F.col(c).alias(f"{own}g{i}") for i, c in enumerate(within)], before.alias(shift))
+    same = [F.col(part) == F.col(of)] + [F.col(c).eqNullSafe(F.col(f"{own}g{i}")) for i, c in enumerate(within)]
+    numbered = ranged.join(runs, same).withColumn(out_col, F.col(pos) + F.col(shift))
+    return numbered.select(*dict.fromkeys([*df.columns, out_col]))
 
 
 def rank_quartile(rank: Column, n: Column) -> Column:

@@ -12,12 +12,17 @@ Loads are idempotent: dimensions merge by business key (unchanged keys are left
 alone), facts append only IDs not loaded yet, calendar and freight modes are
 replaced. A build that stops part-way is finished by ``resume``, which skips
 committed tables, so keys given before the stop are kept.
+
+``refresh`` loads a later state of the sources into a filled warehouse. Its tables are published together at the end:
+``published(name)`` shows the last complete state of every table, whatever a load has written since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 from freightline.functions.dates import DEFAULT_AS_OF
 from freightline.operators import dimensions as D
 from freightline.operators import facts as FX
+from freightline.operators import findings as FD
 from freightline.operators import history as H
 from freightline.operators import quality as Q
 from freightline.session import warehouse_root
@@ -55,10 +61,14 @@ SURROGATE_KEYS = {
     "DimPaymentTerm": "PaymentTermKey",
 }
 
+#: What tells the rows of a table apart from one state to the next.
+ROW_KEYS = SURROGATE_KEYS | {"DimFreightType": "FreightTypeID", "DimDate": "DateKey", "FactShipments": "ShipmentID", "FactInvoices": "InvoiceID"}
+
 
 def warehouse_home(spark: SparkSession, source_dir: str) -> str:
     """The folder of a source folder's warehouse under the session's warehouse root."""
-    return f"{warehouse_root(spark)}/{re.sub(r'[^A-Za-z0-9.]+', '_', source_dir).strip('_')}"
+    readable = re.sub(r"[^A-Za-z0-9.]+", "_", source_dir).strip("_")[-80:]
+    return f"{warehouse_root(spark)}/{readable}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 class Warehouse:
@@ -147,6 +157,9 @@ class Warehouse:
         """
         staged = FX.stage_invoices(sales_invoices, purchase_invoices)
         classified = FX.classify_invoices(staged, self.lookups())
+        return self._merge_invoices(classified)
+
+    def _merge_invoices(self, classified: DataFrame) -> DataFrame:
         incoming = classified.where(F.col("reason").isNull()).select(columns_of("FactInvoices"))
         current = self.store.read("FactInvoices")
         combined = incoming if current is None else current.select(columns_of("FactInvoices")).unionByName(incoming)
@@ -213,7 +226,7 @@ class Warehouse:
         sizes = {k: self.current_size(v) for k, v in names.items()}
         return FX.Lookups(**frames, sizes=sizes)
 
-    def _append_fact(self, batch: FX.FactBatch, id_col: str, date_col: str) -> DataFrame:
+    def _keep_rejects(self, batch: FX.FactBatch) -> None:
         self._report(batch.table, batch.report)
         self.store.write_snapshot(f"rejects/{batch.table}", batch.rejects)
         self.store.write_snapshot(f"rejects/{batch.table}_unmatched_names", batch.unmatched_names)
@@ -221,6 +234,9 @@ class Warehouse:
         self.store.write_snapshot(f"reports/{batch.table}_reject_counts", batch.reject_counts)
         if batch.date_rejects is not None:
             self.store.write_snapshot(f"rejects/{batch.table}_dates", batch.date_rejects)
+
+    def _append_fact(self, batch: FX.FactBatch, id_col: str, date_col: str) -> DataFrame:
+        self._keep_rejects(batch)
         current = self.store.read(batch.table)
         fresh = batch.rows if current is None else batch.rows.join(current.select(id_col), id_col, "left_anti")
         return self.store.append(batch.table, fresh.withColumn("year", F.year(date_col)), partition_by=["year"])
@@ -230,11 +246,37 @@ class Warehouse:
         staged = self.store.write_snapshot("staging/FactShipments", classified)
         return self._append_fact(FX.shipment_batch(staged), "ShipmentID", "ShipmentDate")
 
-    def load_FactInvoices(self) -> DataFrame:
+    def _stage_invoices(self) -> DataFrame:
         staged_rows = FX.stage_invoices(self.source("sales_invoices"), self.source("purchase_invoices"))
-        classified = FX.classify_invoices(staged_rows, self.lookups())
-        staged = self.store.write_snapshot("staging/FactInvoices", classified)
-        return self._append_fact(FX.invoice_batch(staged), "InvoiceID", "InvoiceDate")
+        return self.store.write_snapshot("staging/FactInvoices", FX.classify_invoices(staged_rows, self.lookups()))
+
+    def load_FactInvoices(self) -> DataFrame:
+        return self._append_fact(FX.invoice_batch(self._stage_invoices()), "InvoiceID", "InvoiceDate")
+
+    def merge_FactInvoices(self) -> DataFrame:
+        """Load the source's invoices like ``load``, but replace stored ones that were issued again."""
+        staged = self._stage_invoices()
+        self._keep_rejects(FX.invoice_batch(staged))
+        return self._merge_invoices(staged)
+
+    def findings(self) -> DataFrame:
+        """The source values that the last loads rejected or warned about, kept as a table of the warehouse."""
+
+        def build() -> DataFrame:
+            shipments, invoices = (self.side_table(f"staging/{fact}") for fact in FACTS)
+            return reduce(
+                DataFrame.unionByName,
+                [
+                    FD.party_code_findings(self.source("parties")),
+                    FD.place_findings(self.source("places")),
+                    FD.equipment_findings(D.equipment_batch(self.source("equipment"), self.source("operation_types")).rows),
+                    FD.fact_findings(shipments, "FactShipments"),
+                    FD.fact_findings(invoices, "FactInvoices"),
+                    FD.payment_term_findings(invoices),
+                ],
+            )
+
+        return self.derived("reports/load_findings", build, ("DimCustomer", "DimSupplier", "DimLocation", "DimEquipment", *FACTS))
 
     # ------------------------------------------------------------ whole builds
     def table_counts(self) -> DataFrame:
@@ -245,6 +287,7 @@ class Warehouse:
         """Load all dimensions, then both facts; one row per table with its row count."""
         for name in TABLES:
             self.load(name)
+        self.store.publish(TABLES)
         return self.table_counts()
 
     def resume(self) -> DataFrame:
@@ -252,4 +295,37 @@ class Warehouse:
         for name in TABLES:
             if not self.store.exists(name):
                 self.load(name)
+        self.store.publish(TABLES)
         return self.table_counts()
+
+    def refresh(self) -> DataFrame:
+        """Load the source's present state into the filled warehouse; one row per table with what has changed.
+
+        Keys and history are kept: dimensions get new versions, shipments are added, invoices merged. Nothing is published
+        before every table is loaded. Repeating a refresh changes nothing.
+        """
+        before = (self.store.states() or [{}])[-1]
+        for name in TABLES:
+            if name == "FactInvoices":
+                self.merge_FactInvoices()
+            else:
+                self.load(name)
+        after = self.store.publish(TABLES)
+        rows = [(name, *self._change(name, before.get(name, 0), after[name])) for name in TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_expired bigint, rows_after bigint")
+
+    def published(self, name: str, back: int = 0) -> DataFrame | None:
+        """A table in the last published state, or ``back`` states earlier."""
+        states = self.store.states()
+        version = states[-1 - back].get(name) if len(states) > back else None
+        return self._shape(name, self.store.read(name, version)) if version else None
+
+    def _change(self, name: str, before: int, after: int) -> tuple[int, int, int, int]:
+        """Rows before, added, expired and after, between two versions of a table."""
+        rows_before, rows_after = (self.store.row_count(name, version) or 0 for version in (before, after))
+        if set(self.store.visible_versions(name, before)) <= set(self.store.visible_versions(name, after)):
+            return rows_before, rows_after - rows_before, 0, rows_after  # only batches were added
+        current = F.col("IsCurrent") if name in SURROGATE_KEYS and "ExpiryDate" in columns_of(name) else F.lit(True)
+        old, new = (self.store.read(name, v).select(ROW_KEYS[name], current.alias(c)) for v, c in ((before, "was"), (after, "is")))
+        added, expired = new.join(old, ROW_KEYS[name], "left").agg(F.count_if(F.col("was").isNull()), F.count_if(F.col("was") & ~F.col("is"))).first()
+        return rows_before, added, expired, rows_after

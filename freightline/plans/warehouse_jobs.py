@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from freightline.functions.text import name_match_keys
 from freightline.operators import quality as Q
+from freightline.operators.findings import suggest_parties
 from freightline.plans.warehouse import Warehouse
 from freightline.sources.schemas import SOURCE_TABLES
 
@@ -88,6 +89,17 @@ def reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("fact", "reason", "rows")
 
 
+def load_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source values that the loads reject or warn about, with the number of source rows that hold each."""
+    return Warehouse(spark, source_dir).findings()
+
+
+def party_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every customer or supplier name that the fact loads could not match, the partner with the most similar name."""
+    wh = Warehouse(spark, source_dir)
+    return suggest_parties(wh.findings(), wh.table("DimCustomer"), wh.table("DimSupplier"))
+
+
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every quality rule over the eight dimensions and two facts, one row per (table, rule)."""
     from freightline.operators import dimensions as D

@@ -9,6 +9,9 @@ plus every append committed after it, and name those folders explicitly, so a
 job that dies mid-write leaves no visible trace; the next attempt writes the
 same folder again in overwrite mode. Nothing is ever deleted.
 
+Tables are committed one by one. ``publish`` then notes the present versions of several tables together as the next
+*state*, so readers that ask for a state see all of them as they were at that point, also while a load is at work.
+
 This is how an expire-and-insert merge, a fact append or a resumed build stays
 consistent without ``MERGE`` support in Parquet, and why facts are appended
 batch by batch instead of being rewritten.
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version long, mode string, rows long, committed_at string, inputs string"
+STATE_SCHEMA = "state long, versions map<string,long>"
 
 
 class TableStore:
@@ -52,8 +56,25 @@ class TableStore:
                 self._logs[name] = []
         return [dict(version=v, mode=m, rows=n, inputs=i) for v, m, n, i in self._logs[name]]
 
-    def visible_versions(self, name: str) -> list[int]:
-        log = self.commits(name)
+    def states(self) -> list[dict[str, int]]:
+        """The published states, oldest first: the version of each table."""
+        try:
+            found = self.spark.read.schema(STATE_SCHEMA).json(f"{self.root}/_states/*").collect()
+        except AnalysisException:
+            return []
+        return [r["versions"] for r in sorted(found, key=lambda r: r["state"])]
+
+    def publish(self, names: Sequence[str]) -> dict[str, int]:
+        """Make the present versions of the tables the next state, in one write."""
+        versions = {name: self.commits(name)[-1]["version"] for name in names if self.exists(name)}
+        state = len(self.states()) + 1
+        record = self.spark.createDataFrame([(state, versions)], STATE_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_states/{state}")
+        return versions
+
+    def visible_versions(self, name: str, version: int | None = None) -> list[int]:
+        """The batches that make up the table, as it is now or as it was at ``version``."""
+        log = [r for r in self.commits(name) if version is None or r["version"] <= version]
         snapshots = [r["version"] for r in log if r["mode"] == "snapshot"]
         start = snapshots[-1] if snapshots else 0
         return [r["version"] for r in log if r["version"] >= start]
@@ -61,17 +82,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.commits(name))
 
-    def row_count(self, name: str) -> int | None:
+    def row_count(self, name: str, version: int | None = None) -> int | None:
         """Rows of the visible table, from commit records only (no scan)."""
         log = self.commits(name)
         if not log:
             return None
-        visible = set(self.visible_versions(name))
+        visible = set(self.visible_versions(name, version))
         return int(sum(r["rows"] for r in log if r["version"] in visible))
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
         log = {r["version"]: r for r in self.commits(name)}
-        versions = self.visible_versions(name)
+        versions = self.visible_versions(name, version)
         if not versions:
             return None
         non_empty = [v for v in versions if log[v]["rows"] > 0] or versions[-1:]

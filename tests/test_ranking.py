@@ -30,3 +30,11 @@ def test_rank_within_groups_starts_at_one_in_each(spark):
 
 def test_rank_of_an_empty_table(spark):
     assert global_rank(_rows(spark, 0), [F.col("v")], "rank").count() == 0
+
+
+def test_ranked_rows_keep_columns_of_any_name(spark):
+    names = ["_part", "_pos", "_p", "_shift", "_rankpart", "_g0", "v"]
+    rows = spark.createDataFrame([tuple(range(i, i + 7)) for i in range(20)], ", ".join(f"{n} long" for n in names))
+    ranked = global_rank(rows, [F.col("v").desc()], "n")
+    assert ranked.columns == [*names, "n"]
+    assert all(tuple(r) == (*range(r.v - 6, r.v + 1), 26 - r.v) for r in ranked.collect())

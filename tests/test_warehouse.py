@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from freightline.functions.dates import ts_lit
 from freightline.operators.approx import monthly_active_customers
 from freightline.operators.dimensions import payment_term_batch
-from freightline.plans.warehouse import Warehouse
+from freightline.plans.warehouse import Warehouse, warehouse_home
 
 
 @pytest.fixture()
@@ -87,3 +87,42 @@ def test_small_months_are_counted_exactly(spark):
     exact = {r[0]: r[1] for r in sales.groupBy(F.trunc(F.to_date("InvoiceDate"), "month")).agg(F.count_distinct("CustomerKey")).collect()}
     found = {r[0]: r[1] for r in monthly_active_customers(sales).collect()}
     assert found == exact
+
+
+def test_a_refresh_adds_what_is_new_and_can_be_repeated(spark, tiny_dir, root):
+    class FirstHalf(Warehouse):
+        def source(self, name):
+            rows = super().source(name)
+            return rows.where("ID % 2 = 0") if name in ("parties", "equipment", "sales_invoices", "purchase_invoices") else rows
+
+    FirstHalf(spark, tiny_dir, root).build()
+    wh = Warehouse(spark, tiny_dir, root, dt.datetime(2027, 1, 1))
+    keys = {r.CustomerID: r.CustomerKey for r in wh.table("DimCustomer").collect()}
+    changed = {r.table_name: r for r in wh.refresh().collect()}
+    assert all(r.rows_after == r.rows_before + r.rows_added for r in changed.values())
+    assert changed["DimCustomer"].rows_added > 0 and changed["FactInvoices"].rows_added > 0 and changed["DimDate"].rows_added == 0
+    now = {(r.CustomerID, r.CustomerKey) for r in wh.published("DimCustomer").collect()}
+    assert set(keys.items()) <= now and wh.published("DimCustomer", back=1).count() == len(keys)
+    again = Warehouse(spark, tiny_dir, root, dt.datetime(2027, 1, 1)).refresh().collect()
+    assert all(r.rows_added == r.rows_expired == 0 for r in again)
+
+
+def test_a_load_that_stops_half_way_shows_the_old_state(spark, tmp_path, root):
+    first = _materials(spark, tmp_path / "monday", [("A", "Axle")])
+    later = _materials(spark, tmp_path / "tuesday", [("A", "Axle"), ("C", "Clamp")])
+    wh = Warehouse(spark, first, root)
+    assert wh.published("DimProduct") is None
+    wh.load("DimProduct")
+    wh.store.publish(["DimProduct"])
+    stopped = Warehouse(spark, later, root)
+    with pytest.raises(Exception):
+        stopped.refresh()  # the folder has no partners
+    stopped.load("DimProduct")
+    assert Warehouse(spark, later, root).published("DimProduct").count() == 1
+    assert Warehouse(spark, later, root).table("DimProduct").count() == 2
+
+
+def test_each_source_folder_has_its_own_warehouse(spark):
+    folders = ["/data/2026-07/01", "/data/2026/07-01", "/data/2026_07_01", "/" + "x" * 300 + "a", "/" + "x" * 300 + "b"]
+    assert len({warehouse_home(spark, f) for f in folders}) == len(folders)
+    assert warehouse_home(spark, "/data/a/") == warehouse_home(spark, "/data/a")
