@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freightline.functions.names import unused_prefix
 
-def unused_prefix(*frames: DataFrame, start: str = "_w") -> str:
-    """A prefix that no column of ``frames`` begins with (names compare without case, as in Spark SQL)."""
-    names = [c.lower() for df in frames for c in df.columns]
-    prefix = start
-    while any(c.startswith(prefix) for c in names):
-        prefix += "_"
-    return prefix
+__all__ = ["computed_once", "unused_prefix"]
 
 
 def computed_once(value: Column) -> Column:

@@ -103,8 +103,9 @@ def leaked_passages(documents: DataFrame, items: DataFrame, id: str = "doc_id",
 
 def without_leaks(documents: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
     """The documents in which no passage was found, with all their columns."""
-    leaked = found.where("n_hit > 0").select(F.col("text_key").alias("_leaked")).distinct()
-    return documents.join(leaked, F.md5(_utf8(text)) == F.col("_leaked"), "left_anti")
+    key = unused_prefix(documents) + "leaked"
+    leaked = found.where("n_hit > 0").select(F.col("text_key").alias(key)).distinct()
+    return documents.join(leaked, F.md5(_utf8(text)) == F.col(key), "left_anti")
 
 
 def _utf8(text: str) -> Column:

@@ -41,7 +41,7 @@ TRIES = 50
 _NODE = {
     "conv_id": pa.int64(), "depth": pa.int64(), "parent_conv_id": pa.int64(), "n_convs": pa.int64(), "n_children": pa.int64(), "n_leaves": pa.int64(),
     "saved_chars": pa.int64(), "ends_sha256": pa.string(), "node": pa.binary(), "parent": pa.binary(), "top": pa.binary(), "chars": pa.int64(),
-}
+}
 _SCHEMA = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_chars long, ends_sha256 string, node binary, parent binary, top binary, chars long"
 
 
@@ -221,7 +221,7 @@ def _merge_upper(parts: DataFrame) -> DataFrame:
     root = merged.where("depth = 0").unionByName(tops, allowMissingColumns=True).agg(
         F.max("node").alias("node"), F.lit(None).cast("binary").alias("parent"), F.lit(0).cast("long").alias("depth"), F.max("conv_id").alias("conv_id"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], F.max("ends_sha256").alias("ends_sha256"),
-    )
+    )
     root = root.where("node is not null").withColumn("n_leaves", F.when(F.col("n_children") == 0, 1).otherwise(F.col("n_leaves")))
     return below.unionByName(root)
 
