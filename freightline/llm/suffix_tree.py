@@ -24,6 +24,7 @@ count as often as they occur, and each gets its own row.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -72,7 +73,7 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     spelled = _score_tokens(counted, _tree(counted))
     new = (once + 1) / (escaped + 1)  # the chance that a spelled token was never seen
     seen = F.col("n_train") / float(escaped + 1)
-    scored = cut_lineage(spelled.withColumn("score", F.log10(new * F.pow(F.lit(10.0), F.greatest("score", F.lit(-300.0))) + (1 - new) * seen)))
+    scored = cut_lineage(spelled.withColumn("score", _log_sum(F.col("score") + math.log10(new), F.log10((1 - new) * seen))))
     summed = cut_lineage(_sum_hot(rows, scored, place, counts, following)).withColumn("row", F.monotonically_increasing_id())
     rare = (
         summed.select("row", F.explode("rare").alias("token"))
@@ -92,6 +93,12 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     )
 
 
+def _log_sum(a: Column, b: Column) -> Column:
+    """log10 of the sum of two chances given as log10; a null ``b`` stands for no chance."""
+    top = F.greatest(a, b)
+    return F.when(b.isNull(), a).otherwise(top + F.log10(1 + F.pow(F.lit(10.0), F.least(a, b) - top)))
+
+
 def _tokens(text: bytes) -> Iterator[list[bytes]]:
     yield from word_blocks(text.lower())
     yield [END]

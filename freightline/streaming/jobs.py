@@ -159,7 +159,9 @@ def invoices_stream_upsert(
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "match_key")
             .distinct()
         )
-        store.append("stream/unmatched_customers", unmatched)
+        told = store.read("stream/unmatched_customers")
+        if told is None or told.where(F.col("batch_id") == batch_id).isEmpty():  # a repeated batch tells nothing new
+            store.append("stream/unmatched_customers", unmatched)
         classified.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), checkpoint)

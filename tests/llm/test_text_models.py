@@ -163,6 +163,12 @@ def test_baseline_scores_and_held_out_texts(spark, odd_documents, odd_rows, monk
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_longer_unknown_words_are_less_likely(spark):
+    texts = spark.createDataFrame([(i, "some plain words to learn from") for i in range(20)] + [(100, "q" * 400), (101, "q" * 4000)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(texts, F.col("doc_id") >= 100).collect()}
+    assert scores[101] < 5 * scores[100] < -1000
+
+
 def test_each_context_is_a_distribution():
     runs, _ = suffix_tree.byte_runs([b"ba", b"bab", b"cab", suffix_tree.END])
     sizes = np.repeat(np.arange(suffix_tree.DEPTH + 1), len(runs))
