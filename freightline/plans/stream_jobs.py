@@ -1,6 +1,6 @@
 """Streaming jobs over the source folder; each takes ``(spark, source_dir)``.
 
-Progress and output live under ``<warehouse>/streams/<job>``, so calling a job
+Progress and output live under ``<warehouse>/stream_tables/<job>``, so calling a job
 again resumes from its checkpoint: rows already processed are not repeated.
 """
 
@@ -14,7 +14,7 @@ from freightline.streaming import jobs as S
 
 
 def _stream_home(wh: Warehouse, job: str) -> tuple[TableStore, str]:
-    home = f"{wh.root}/streams/{job}"
+    home = f"{wh.root}/stream_tables/{job}"
     return TableStore(wh.spark, home), f"{home}/_checkpoint"
 
 

@@ -1,10 +1,11 @@
 """Structured Streaming versions of the shipment and invoice loads.
 
 Every stream reads a table folder (or file) with the file source, keeps its
-progress in a checkpoint folder beside the warehouse, and writes through
-``foreachBatch`` into committed snapshots of a ``TableStore`` table. Sinks are
-upserts by key with a deterministic winner, so a micro-batch replayed after a
-failure rewrites the same rows: a restarted stream neither loses nor repeats.
+progress in a checkpoint folder beside the warehouse, and merges its rows through
+``foreachBatch`` into a ``KeyedTable``, which rewrites only the hash buckets that a
+batch touches (the customer history is kept in ``TableStore`` snapshots). A
+deterministic row wins per key, so a micro-batch replayed after a failure changes
+nothing: a restarted stream neither loses nor repeats.
 
 Stateful work stays in Spark's state store: the least line per shipment ID is a
 streaming ``min`` of a struct (partial aggregation per micro-batch), the daily
@@ -15,8 +16,6 @@ so no watermark is set; state grows with the number of distinct keys.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +23,16 @@ from freightline.functions.dates import DEFAULT_AS_OF, OPEN_EXPIRY, ts_lit
 from freightline.operators import dimensions as D
 from freightline.operators import facts as FX
 from freightline.operators import history as H
+from freightline.operators.analytics import MONEY
 from freightline.operators.joins import least_per_key
+from freightline.sources.keyed import KeyedTable, least_row
 from freightline.sources.schemas import SOURCE_SCHEMAS, columns_of
 from freightline.sources.store import TableStore
 
 
+LANE = ["origin_place", "destination_place"]
+
+
 def file_stream_path(path: str) -> str:
     """A path the file source can watch: a folder as is; a single ``x.parquet`` file as a one-file glob."""
     if path.endswith(".parquet"):
@@ -48,11 +52,9 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def upsert_least(store: TableStore, table: str, incoming: DataFrame, keys: Sequence[str], order: list[Column], largest: bool = False) -> DataFrame:
+def merge_least(table: KeyedTable, incoming: DataFrame, order: list[Column], largest: bool = False) -> int:
     """Merge ``incoming`` into ``table``: per key the least (or greatest) row under ``order`` is kept."""
-    current = store.read(table)
-    combined = incoming if current is None else current.unionByName(incoming)
-    return store.write_snapshot(table, least_per_key(combined, keys, order, largest=largest))
+    return table.merge(incoming, least_row([c for c in incoming.columns if c not in table.keys], order, largest))
 
 
 # ---------------------------------------------------------------- shipments
@@ -73,14 +75,14 @@ def shipments_dedup_stream(
     spark: SparkSession, shipments_path: str, store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """One line per shipment ID, the least by (Poids, Volume, nbColis, Client, ID_Equipement, ID_Dossier)."""
-    table = "stream/shipments_dedup"
+    table = KeyedTable(spark, store.table_path("shipments_dedup"), ["ID"])
     stream = _least_line_per_id(read_stream(spark, shipments_path, "shipments", max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_least(store, table, batch, ["ID"], FX.shipment_dedup_order())
+        merge_least(table, batch, FX.shipment_dedup_order())
 
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return store.read(table).select(FX.SHIPMENT_SOURCE_COLUMNS)
+    return table.read().select(FX.SHIPMENT_SOURCE_COLUMNS)
 
 
 def daily_shipments_stream(
@@ -88,7 +90,7 @@ def daily_shipments_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count of distinct shipment IDs per departure day (stream-static join to dossiers)."""
-    table = "stream/daily_shipments"
+    table = KeyedTable(spark, store.table_path("daily_shipments"), ["date"])
     stream = read_stream(spark, shipments_path, "shipments", max_files_per_trigger).where(F.col("ID").isNotNull())
     d = dossiers.where(F.col("DateDepart").isNotNull()).select(
         F.col("ID").alias("_dossier"), F.to_date("DateDepart").alias("date")
@@ -103,10 +105,10 @@ def daily_shipments_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the full new count of every changed day: the larger count wins.
-        upsert_least(store, table, batch, ["date"], [F.col("shipment_count")], largest=True)
+        merge_least(table, batch, [F.col("shipment_count")], largest=True)
 
     _run(counted.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return store.read(table).select("date", F.col("shipment_count").cast("long"))
+    return table.read().select("date", F.col("shipment_count").cast("long"))
 
 
 def lane_volume_stream(
@@ -115,27 +117,35 @@ def lane_volume_stream(
 ) -> DataFrame:
     """Running shipment count and weight per lane over the deduplicated shipment lines.
 
-    Each micro-batch upserts the least line per ID, and the lanes are counted from
-    the stored lines alone. So a batch that stopped half-way can simply be repeated.
+    A line gets its lane from the dossiers when it arrives. Each micro-batch merges the least line per ID; the lanes are
+    then adjusted by what that changed: the line before is taken off its lane, the line after added to its own. The lanes
+    note in the same write up to which merge of the lines they were adjusted, so a batch that stopped half-way is made up
+    for once and never counted twice. Weights are summed exactly, so taking one off leaves no rest.
     """
-    lines_table, lanes_table = "stream/lane_lines", "stream/lane_volume"
+    lines = KeyedTable(spark, store.table_path("lane_lines"), ["ID"])
+    lanes = KeyedTable(spark, store.table_path("lane_volume"), LANE)
     stream = _least_line_per_id(read_stream(spark, shipments_path, "shipments", max_files_per_trigger))
-    lanes_of = dossiers.where(F.col("ID_LieuChargement").isNotNull() & F.col("ID_LieuLivraison").isNotNull()).select(
+    lanes_of = dossiers.select(
         F.col("ID").alias("ID_Dossier"),
         F.col("ID_LieuChargement").alias("origin_place"),
         F.col("ID_LieuLivraison").alias("destination_place"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = upsert_least(store, lines_table, batch, ["ID"], FX.shipment_dedup_order())
-        weight = F.when(F.col("Poids").isNull() | F.isnan("Poids"), 0.0).otherwise(F.col("Poids"))
-        lanes = lines.join(lanes_of, "ID_Dossier").groupBy("origin_place", "destination_place")
-        store.write_snapshot(lanes_table, lanes.agg(F.count_distinct("ID").alias("shipment_count"), F.sum(weight).alias("total_weight")))
+        merge_least(lines, batch.join(lanes_of, "ID_Dossier", "left"), FX.shipment_dedup_order())
+        for version in range(lanes.taken + 1, lines.version + 1):
+            lanes.merge(lane_adjustments(lines.changes(version)), F.struct(F.sum("shipment_count").alias("shipment_count"), F.sum("total_weight").alias("total_weight")), version)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return store.read(lanes_table).select(
-        "origin_place", "destination_place", F.col("shipment_count").cast("long"), "total_weight"
-    )
+    return lanes.read().where("shipment_count > 0").select(*LANE, "shipment_count", F.col("total_weight").cast("double"))
+
+
+def lane_adjustments(changes: DataFrame) -> DataFrame:
+    """What changed lines add to, or take off, the count and weight of each lane. Lines without a lane count nowhere."""
+    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(side).alias("line")) for sign, side in ((-1, "before"), (1, "after"))])
+    moved = changes.select(F.inline(sides)).select("sign", "line.*").dropna(subset=LANE)
+    weight = F.when(F.col("Poids").isNull() | F.isnan("Poids"), 0.0).otherwise(F.col("Poids")).cast(MONEY)
+    return moved.groupBy(*LANE).agg(F.sum("sign").alias("shipment_count"), F.sum(F.when(F.col("sign") > 0, weight).otherwise(-weight)).alias("total_weight"))
 
 
 # ---------------------------------------------------------------- invoices
@@ -146,26 +156,26 @@ def invoices_stream_upsert(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Sales invoices processed as the invoice load does and upserted into the fact by InvoiceID."""
-    table = "stream/FactInvoices"
+    table = KeyedTable(spark, store.table_path("FactInvoices"), ["InvoiceID"])
     stream = read_stream(spark, sales_path, "sales_invoices", max_files_per_trigger)
     order = [*FX.nulls_last_desc("InvoiceDate"), *FX.nulls_last_desc("TotalAmount")]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = FX.classify_invoices(FX.stage_invoices(batch, None), lookups).cache()
         kept = classified.where(F.col("reason").isNull()).select(columns_of("FactInvoices"))
-        upsert_least(store, table, kept, ["InvoiceID"], order, largest=True)
+        merge_least(table, kept, order, largest=True)
         unmatched = (
             classified.where(F.col("reason") == "unmatched_customer")
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "match_key")
             .distinct()
         )
-        told = store.read("stream/unmatched_customers")
+        told = store.read("unmatched_customers")
         if told is None or told.where(F.col("batch_id") == batch_id).isEmpty():  # a repeated batch tells nothing new
-            store.append("stream/unmatched_customers", unmatched)
+            store.append("unmatched_customers", unmatched)
         classified.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
-    return store.read(table).select(columns_of("FactInvoices"))
+    return table.read().select(columns_of("FactInvoices"))
 
 
 # ---------------------------------------------------------------- customers
@@ -194,7 +204,7 @@ def customer_changes_stream(
     load's rule (latest modification, then larger partner ID), so the result
     does not depend on how the changes were batched.
     """
-    table = "stream/DimCustomer"
+    table = "DimCustomer"
     stream = read_stream(spark, parties_path, "parties", max_files_per_trigger)
     compare = D.customer_batch(spark.createDataFrame([], SOURCE_SCHEMAS["parties"])).compare_columns
 
