@@ -79,17 +79,12 @@ def match_key_from_decomposed(c: str | Column) -> Column:
 def name_match_keys(names: DataFrame, name_col: str, key_col: str = "match_key") -> DataFrame:
     """Add the match key of each row's name; call it on distinct names.
 
-    ASCII names never reach Python: only rows whose name has a non-ASCII
-    character go through the NFKD UDF, the rest are finished in the JVM.
+    Only names with a non-ASCII character are sent to the NFKD UDF, which gets null for all others; so ``names`` is
+    read once.
     """
     stripped = strip_unicode(name_col)
-    plain = names.where(~has_non_ascii(name_col) | F.col(name_col).isNull()).withColumn(
-        key_col, match_key_from_decomposed(stripped)
-    )
-    accented = names.where(has_non_ascii(name_col)).withColumn(
-        key_col, match_key_from_decomposed(nfkd(stripped))
-    )
-    return plain.unionByName(accented)
+    decomposed = nfkd(F.when(has_non_ascii(name_col), stripped))
+    return names.withColumn(key_col, match_key_from_decomposed(F.coalesce(decomposed, stripped)))
 
 
 def lookup_name_key(c: str | Column) -> Column:

@@ -114,13 +114,20 @@ def shipment_dedup_order() -> list[Column]:
 
 
 def stage_shipments(shipments: DataFrame, dossiers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Shipment lines with their dossier (left join; no dossier keeps null dossier fields)."""
+    """Shipment lines with their dossier (left join; no dossier keeps null dossier fields).
+
+    Lines without a dossier number have nothing to meet; their key holds a part of its own, so that they are dealt to
+    many tasks however many there are.
+    """
+    nowhere = F.pmod(F.xxhash64(*shipments.columns), F.lit(1_000_000)) + 1
+    part = F.when(F.col("ID_Dossier").isNull(), nowhere).otherwise(0).cast("long")
+    lines = shipments.withColumn("_line_key", F.struct(F.col("ID_Dossier").cast("long").alias("id"), part.alias("part")))
     d = dossiers.select(
-        F.col("ID").alias("_dossier_id"),
+        F.struct(F.col("ID").cast("long").alias("id"), F.lit(0).cast("long").alias("part")).alias("_dossier_key"),
         "DateDepart", "DateArrivee", "DateDepartReel", "DateArriveeReel", "ValMarchandise",
         "ID_LieuChargement", "ID_LieuLivraison", "ID_Freight",
     )
-    joined = shipments.join(d, shipments["ID_Dossier"] == d["_dossier_id"], "left").drop("_dossier_id")
+    joined = lines.join(d, F.col("_line_key") == F.col("_dossier_key"), "left").drop("_line_key", "_dossier_key")
     ship_date = F.coalesce("DateDepart", ts_lit(as_of))
     return joined.withColumn("ShipmentDate", ship_date).withColumn("DateKey", date_key(ship_date))
 
