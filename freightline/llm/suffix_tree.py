@@ -1,25 +1,22 @@
 """Scoring texts with a probabilistic suffix tree, and with word frequencies as a baseline.
 
-A text is read as tokens: its lower-cased (A-Z) words and one end mark. Two trees of contexts predict them.
+A text is read as tokens: its lower-cased (A-Z) words and one end mark. Each is predicted from the longest kept run of
+words before it (see ``word_contexts``). Without such a context its chance is its share of the training tokens,
+mixed with the chance that its letters give it; the letters weigh as much as the tokens seen only once.
 
-* The most frequent tokens, TABLED at most, are predicted as wholes. The context is the last marker before them, a
-  marker being one of the MARKERS most frequent tokens: words such as these tell the language and the kind of
-  text. Positions between two markers share a context.
-* All other tokens share an escape symbol and are spelled byte by byte. Here a context is the last bytes
-  before a position, back to the space before the word, DEPTH at most. What was seen in training is mixed in,
-  with as much weight as is left by the tokens seen only once.
+Letters are predicted byte by byte. Here a context is the last bytes before a position, back to the space before
+the word, DEPTH at most. A longer context is kept only if what follows it clearly differs from what follows its
+shorter form: twice the log-likelihood ratio of the two has to reach MIN_GAIN. Frequencies of a kept context are
+smoothed with those of its shorter form, and the longest kept context that fits is used.
 
-A longer context is kept only if what follows it clearly differs from what follows its shorter form: twice
-the log-likelihood ratio of the two has to reach MIN_GAIN. Frequencies of a kept context are smoothed with
-those of its shorter form, and the longest kept context that fits is used.
-
-A spelled token has the same score wherever it stands, so each distinct one is scored once. The most frequent
-ones, HOT at most, go to every task; the rest meet their documents in a join. A task that spells tokens holds one part
-of the byte tree: contexts are dealt to parts by their last byte, so that one part scores a whole position,
-and the scores of all parts are added.
+The score of a text is a sum over its tokens and longer grams. The most frequent ones, HOT and HOT_GRAMS at most, go to
+every task; the rest meet their documents in a join, by 64-bit hashes. A task that spells tokens holds one part of
+the byte tree: contexts are dealt to parts by their last byte, so that one part scores a whole position, and the
+scores of all parts are added.
 
 A null text has no words, and a document without an id belongs to the training texts. Repeated documents
-count as often as they occur, and each gets its own row.
+count as often as they occur, and each gets its own row. Without training texts all bytes are equally likely.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -34,26 +31,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightline.llm.words import word_blocks
+from freightline.llm.word_contexts import END, LONGEST, GramFilter, gram_blocks, learn_contexts, tokens
 from freightline.session import cut_lineage
 
 DEPTH = 5
 MIN_GAIN = 30.0
 #: How many observations the shorter form of a context is worth.
 SMOOTHING = 4.0
-#: The same for a marker, whose shorter form is the distribution over all texts.
-MARKER_SMOOTHING = 200.0
-MARKERS = 64
-TABLED = 30_000
-#: Tokens that every scoring task holds, besides the tabled ones.
+#: Tokens, and longer grams, that every scoring task holds.
 HOT = 100_000
+HOT_GRAMS = 1_000_000
 #: Frequencies in one part of the tree, about; each takes 24 bytes.
 PART = 4_000_000
 #: Distinct tokens that a task counts before it passes them on.
 HELD = 400_000
 
-END = b"\n"
-
 
 def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
@@ -64,22 +56,24 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     counted = cut_lineage(_count_tokens(rows))
     stats = counted.where("n_train > 0").agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n_train") == 1))
     total, distinct, once = stats.first()
-    tabled = _frequent(counted.where("n_train > 1"), "n_train", TABLED)
-    place = {token: i for i, token in enumerate(tabled.column("token").to_pylist())}
-    counts = tabled.column("n_train").to_numpy().astype(np.int64)
-    escaped = total - int(counts.sum())
-    following = _following(rows, place, np.append(counts, escaped + 1))
-
-    spelled = _score_tokens(counted, _tree(counted))
-    new = (once + 1) / (escaped + 1)  # the chance that a spelled token was never seen
-    seen = F.col("n_train") / float(escaped + 1)
-    scored = cut_lineage(spelled.withColumn("score", _log_sum(F.col("score") + math.log10(new), F.log10((1 - new) * seen))))
-    summed = cut_lineage(_sum_hot(rows, scored, place, counts, following)).withColumn("row", F.monotonically_increasing_id())
+
+    new = (once + 1) / (total + 1)  # the chance that a token was never seen
+    seen = F.log10((1 - new) * F.col("n_train") / float(max(total, 1)))
+    spelled = _score_tokens(counted, _tree(counted)).withColumn("score", _log_sum(F.col("score") + math.log10(new), seen))
+    spelled = cut_lineage(spelled.withColumn("gram", F.xxhash64("token")))
+    known = spelled.where("n_train > 1").select("gram", F.col("n_train").alias("n"), F.pow(F.lit(10.0), "score").alias("p"))
+    contexts, grams = learn_contexts(rows.where("not held_out").select("text"), known)
+    scored = spelled.join(contexts.select("gram", "value"), "gram", "left")
+    scored = cut_lineage(scored.withColumn("score", F.col("score") + F.coalesce("value", F.lit(0.0))).drop("value"))
+
+    summed = cut_lineage(_sum_hot(rows, scored, grams)).withColumn("row", F.monotonically_increasing_id())
+    values = scored.select("gram", (F.col("n_train") > 0).cast("long").alias("known"), F.log10(F.col("n_train") + 1).alias("base"), "score")
+    values = values.union(grams.select("gram", F.lit(0).cast("long"), F.lit(0.0), "value"))
     rare = (
-        summed.select("row", F.explode("rare").alias("token"))
-        .join(scored, "token")
+        summed.select("row", F.explode("rare").alias("gram"))
+        .join(values, "gram")
         .groupBy("row")
-        .agg(F.count_if(F.col("n_train") > 0).alias("known2"), F.sum(F.log10(F.col("n_train") + 1)).alias("base2"), F.sum("score").alias("score2"))
+        .agg(F.sum("known").alias("known2"), F.sum("base").alias("base2"), F.sum("score").alias("score2"))
     )
     both = lambda name: F.col(name) + F.coalesce(name + "2", F.lit(0))
     return summed.join(rare, "row", "left").select(
@@ -99,11 +93,6 @@ def _log_sum(a: Column, b: Column) -> Column:
     return F.when(b.isNull(), a).otherwise(top + F.log10(1 + F.pow(F.lit(10.0), F.least(a, b) - top)))
 
 
-def _tokens(text: bytes) -> Iterator[list[bytes]]:
-    yield from word_blocks(text.lower())
-    yield [END]
-
-
 def _count_tokens(rows: DataFrame) -> DataFrame:
     """How often each token occurs in training texts (``n_train``) and in all (``n``)."""
 
@@ -116,7 +105,7 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
         train, other = Counter(), Counter()
         for rows in batches:
             for held_out, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                for block in _tokens(text.as_py()):
+                for block in tokens(text.as_py()):
                     (other if held_out else train).update(block)
                 if len(train) + len(other) > HELD:
                     yield batch(train, other)
@@ -127,56 +116,17 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("n_train").alias("n_train"), F.sum(F.col("n_train") + F.col("n_other")).alias("n"))
 
 
-def _frequent(tokens: DataFrame, count: str, most: int) -> pa.Table:
-    """The most frequent tokens, ``most`` at most, largest count first.
+def _frequent(rows: DataFrame, count: str, most: int, name: str = "token") -> pa.Table:
+    """The most frequent tokens or grams, ``most`` at most, largest count first.
 
     Counts are put into levels, each an eighth of a doubling wide, and whole levels are taken while they fit. So
     no task has to sort all candidates.
     """
     level = F.floor(8 * F.log2(count))
-    sizes = sorted(tokens.groupBy(level).agg(F.count(F.lit(1))).collect(), reverse=True)  # some hundred rows
+    sizes = sorted(rows.groupBy(level).agg(F.count(F.lit(1))).collect(), reverse=True)  # some hundred rows
     taken = np.searchsorted(np.cumsum([n for _, n in sizes]), most, side="right")
     lowest = sizes[taken - 1][0] if taken else None
-    return tokens.where(level >= F.lit(lowest)).toArrow().sort_by([(count, "descending"), ("token", "ascending")])
-
-
-def marked_blocks(text: bytes, place: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """Tokens of a text in blocks, with the place of each (-1: none) and its context: 1 + the last marker, or 0."""
-    last = 0
-    for block in _tokens(text):
-        at = np.fromiter(map(place.get, block, repeat(-1)), np.int64, len(block))
-        markers = np.where((at >= 0) & (at < MARKERS), np.arange(1, len(at) + 1), 0)
-        latest = np.maximum.accumulate(np.concatenate([[0], markers]))
-        states = np.concatenate([[last], at + 1])[latest]
-        yield block, at, states[:-1]
-        last = int(states[-1])
-
-
-def _following(rows: DataFrame, place: dict[bytes, int], counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each tabled token, and of the escape symbol, after each marker."""
-    shared = rows.sparkSession.sparkContext.broadcast(place)
-    width = len(counts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((MARKERS + 1) * width, np.int32)
-        for batch in batches:
-            for text in batch.column(0):
-                for _, at, state in marked_blocks(text.as_py(), shared.value):
-                    np.add.at(pairs, state * width + np.where((at < 0) | (at >= width), width - 1, at), 1)
-        found = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found].astype(np.int64))], ["pair", "n"])
-
-    learned = rows.where("not held_out").select("text").mapInArrow(count, "pair bigint, n bigint")
-    found = learned.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # (MARKERS + 1) * (TABLED + 1) rows at most
-    pairs = np.zeros((MARKERS + 1) * width)
-    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    pairs = pairs.reshape(-1, width)
-    usual = counts / counts.sum()
-    totals = pairs.sum(axis=1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gains = 2 * np.nansum(pairs * np.log(pairs / totals / usual), axis=1)
-    kept = (pairs + MARKER_SMOOTHING * usual) / (totals + MARKER_SMOOTHING)
-    return np.log10(np.where(gains[:, None] >= MIN_GAIN, kept, usual)).astype(np.float32)
+    return rows.where(level >= F.lit(lowest)).toArrow().sort_by([(count, "descending"), (name, "ascending")])
 
 
 def byte_runs(names: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -306,33 +256,38 @@ def _score_part(counted: DataFrame, tree: SuffixTree, part: int, parts: int) ->
     return counted.mapInArrow(score, "token binary, n_train bigint, n bigint, score double")
 
 
-def _sum_hot(rows: DataFrame, scored: DataFrame, place: dict[bytes, int], counts: np.ndarray, following: np.ndarray) -> DataFrame:
-    """Sums over the frequent tokens of each document, and its other tokens as they are."""
-    hot = _frequent(scored, "n", HOT + len(place))
-    spelled = [(t, n, x) for t, n, x in zip(*(hot.column(c).to_pylist() for c in ("token", "n_train", "score"))) if t not in place]
-    places = place | {t: len(place) + i for i, (t, _, _) in enumerate(spelled)}
-    n_train = np.concatenate([counts, np.array([n for _, n, _ in spelled], np.int64)])
-    own = np.concatenate([np.zeros(len(place)), [x for _, _, x in spelled]])
-    shared = rows.sparkSession.sparkContext.broadcast((places, np.stack([n_train > 0, np.log10(n_train + 1), own]), following))
+def _sum_hot(rows: DataFrame, scored: DataFrame, grams: DataFrame) -> DataFrame:
+    """Sums over the frequent tokens and grams of each document, and the hashes of its others."""
+    hot = _frequent(scored, "n", HOT)
+    place = {token: i for i, token in enumerate(hot.column("token").to_pylist())}
+    n_train = hot.column("n_train").to_numpy()
+    values = np.stack([n_train > 0, np.log10(n_train + 1), hot.column("score").to_numpy()])
+    hot = _frequent(grams, "n", HOT_GRAMS, "gram").sort_by("gram")
+    known = hot.column("gram").to_numpy(), hot.column("value").to_numpy().astype(np.float32)
+    shared = rows.sparkSession.sparkContext.broadcast((place, values, *known, GramFilter(grams)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values, following = shared.value
-        escape = following.shape[1] - 1
+        place, values, known, worth, listed = shared.value
         for batch in batches:
             sizes, sums, rest = [], [], []
             for text in batch.column(2):
-                size, total, rare = 0, np.zeros(3), []
-                for block, at, state in marked_blocks(text.as_py(), places):
+                size, total, rare = 0, np.zeros(3), [np.empty(0, np.int64)]
+                for block, (words, *longer) in gram_blocks(text.as_py(), LONGEST + 1):
+                    at = np.fromiter(map(place.get, block, repeat(-1)), np.int64, len(block))
                     size += len(block)
                     total += values[:, at[at >= 0]].sum(axis=1)
-                    total[2] += following[state, np.where((at < 0) | (at > escape), escape, at)].sum(dtype=np.float64)
-                    rare += [block[i] for i in np.flatnonzero(at < 0)]
+                    rare.append(words[at < 0].view(np.int64))
+                    for found in longer:
+                        found = found[listed.maybe(found)].view(np.int64)
+                        at, hit = _find(known, found)
+                        total[2] += worth[at[hit]].sum(dtype=np.float64)
+                        rare.append(found[~hit])
                 sizes.append(size)
                 sums.append(total)
-                rest.append(rare)
-            known, base, score = np.stack(sums).T if sums else np.empty((3, 0))
-            columns = [pa.array(sizes, pa.int64()), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score), pa.array(rest, pa.list_(pa.binary()))]
+                rest.append(np.concatenate(rare))
+            found, base, score = np.stack(sums).T if sums else np.empty((3, 0))
+            columns = [pa.array(sizes, pa.int64()), pa.array(found.astype(np.int64)), pa.array(base), pa.array(score), pa.array(rest, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(add, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<binary>")
+    return rows.mapInArrow(add, f"id {id_type}, held_out boolean, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")

@@ -149,7 +149,7 @@ def test_spans_in_a_table(spark, odd_documents):
 @pytest.mark.parametrize("hot", [100_000, 5])
 def test_baseline_scores_and_held_out_texts(spark, odd_documents, odd_rows, monkeypatch, hot):
     monkeypatch.setattr(suffix_tree, "HOT", hot)
-    monkeypatch.setattr(suffix_tree, "TABLED", min(hot, 30_000))
+    monkeypatch.setattr(suffix_tree, "HOT_GRAMS", hot)
     monkeypatch.setattr(suffix_tree, "PART", 40 * hot)
     tokens = lambda t: (t or "").encode().lower().split() + [b"\n"]
     apart = lambda i: i is not None and i % 3 == 0
