@@ -61,7 +61,7 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     seen = F.log10((1 - new) * F.col("n_train") / float(max(total, 1)))
     spelled = _score_tokens(counted, _tree(counted)).withColumn("score", _log_sum(F.col("score") + math.log10(new), seen))
     spelled = cut_lineage(spelled.withColumn("gram", F.xxhash64("token")))
-    known = spelled.where("n_train > 1").select("gram", F.col("n_train").alias("n"), F.pow(F.lit(10.0), "score").alias("p"))
+    known = spelled.where("n_train > 0").select("gram", F.col("n_train").alias("n"), F.pow(F.lit(10.0), "score").alias("p"))
     contexts, grams = learn_contexts(rows.where("not held_out").select("text"), known)
     scored = spelled.join(contexts.select("gram", "value"), "gram", "left")
     scored = cut_lineage(scored.withColumn("score", F.col("score") + F.coalesce("value", F.lit(0.0))).drop("value"))

@@ -1,11 +1,11 @@
 """What follows which words: contexts of one word or more, learned from whole texts and kept as rows.
 
 A gram is a run of tokens, named by a 64-bit hash that grows by a token at a time. Contexts are learned level by
-level: first single words, then pairs, up to LONGEST words. A longer gram can only be frequent if its two shorter
-ones are, so each level counts just the grams whose beginning and end were seen twice or more. A context stays if
-what follows it clearly differs from what follows its shorter form: twice the log-likelihood ratio has to reach
-MIN_GAIN. What was seen once after a context isn't listed; it is the context's share for everything else, which is
-dealt out like the distribution of the shorter form. So each context's chances add up to one.
+level: first single words, then pairs, up to LONGEST words. A gram is listed if it was seen LISTED times; since its
+beginning and its end were then seen as often, each level counts just the grams for which both are listed. A context
+stays if what follows it clearly differs from what follows its shorter form: twice the log-likelihood ratio has to
+reach MIN_GAIN. What isn't listed after a context makes up its share for everything else, which is dealt out like
+the distribution of the shorter form. So each context's chances add up to one.
 
 The chance of a token after the longest kept context is that without a context times one factor for each level. A
 factor belongs either to the context alone or to context and token together, so the logarithm for a text is a
@@ -28,10 +28,12 @@ from freightline.session import cut_lineage
 #: Words in the longest contexts.
 LONGEST = 2
 MIN_GAIN = 30.0
-#: How many observations the shorter form of a context is worth, besides the tokens seen once.
+#: How often a gram has to be seen to get a chance of its own.
+LISTED = 4
+#: How many observations the shorter form of a context is worth, besides those not listed.
 SMOOTHING = 2.0
 #: Grams that a task counts before it passes them on.
-HELD = 1 << 20
+HELD = 1 << 21
 #: A gram filter holds two to this power bits: 8 MB.
 FILTER_BITS = 26
 #: Bits that a hash turns by for each further token.
@@ -87,8 +89,8 @@ class GramFilter:
         return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _count_grams(texts: DataFrame, size: int, known: GramFilter | None) -> DataFrame:
-    """Grams of ``size`` tokens seen twice or more: ``context`` (all but the last), ``word`` (the last), ``n``."""
+def _count_grams(texts: DataFrame, size: int, known: GramFilter) -> DataFrame:
+    """The listed grams of ``size`` tokens: ``context`` (all but the last), ``word`` (the last), ``n``."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def ends(text: bytes) -> Iterator[np.ndarray]:
@@ -98,15 +100,15 @@ def _count_grams(texts: DataFrame, size: int, known: GramFilter | None) -> DataF
             inner, words = grams[-1], grams[0]
             context = np.concatenate([last, inner])[:-1]
             pairs = np.stack([context, words[len(words) - len(context) :]])
-            if shared.value is not None:
-                pairs = pairs[:, shared.value.maybe(context) & shared.value.maybe(inner[len(inner) - len(context) :])]
             last = inner[-1:] if len(inner) else last
-            yield pairs
+            yield pairs[:, shared.value.maybe(context) & shared.value.maybe(inner[len(inner) - len(context) :])]
 
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        context, word = np.concatenate([np.empty((2, 0), np.uint64), *held], axis=1)
-        _, at, n = np.unique(longer(context, word), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["context", "word", "n"])
+        pairs = np.concatenate([np.empty((2, 0), np.uint64), *held], axis=1)
+        pairs = pairs[:, np.lexsort(pairs[::-1])]  # rows of one context lie together, which halves the shuffled bytes
+        first = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[: pairs.shape[1]])
+        columns = [*pairs[:, first].view(np.int64), np.diff(first, append=pairs.shape[1])]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -121,7 +123,7 @@ def _count_grams(texts: DataFrame, size: int, known: GramFilter | None) -> DataF
         yield summed(held)
 
     found = texts.mapInArrow(count, "context bigint, word bigint, n bigint")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).where("n > 1")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LISTED)
 
 
 def learn_contexts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,12 +132,10 @@ def learn_contexts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataF
     ``words`` holds each training token as ``gram``, with its count ``n`` and its chance ``p`` without a context. Both
     results have one row per gram: ``gram``, ``value`` (log10) and, to tell the frequent ones, ``n``.
     """
-    shorter, known, levels = words.withColumn("short", F.lit(0).cast("long")), None, []
+    shorter, levels = words.where(F.col("n") >= LISTED).withColumn("short", F.lit(0).cast("long")), []
     for size in range(2, LONGEST + 2):
-        level = _with_chances(_count_grams(texts, size, known), shorter, size)
-        levels.append(level)
-        shorter = level.select("gram", "n", "p", "short")
-        known = GramFilter(shorter) if size <= LONGEST else None
+        levels.append(_with_chances(_count_grams(texts, size, GramFilter(shorter)), shorter, size))
+        shorter = levels[-1].select("gram", "n", "p", "short")
     factors = [level.where("rest is not null").groupBy(F.col("context").alias("gram")).agg(F.first("rest").alias("value"), F.first("total").alias("n")) for level in levels]
     values = [level.where("rest is not null").select("gram", (F.log10(F.col("p") / F.col("p_short")) - F.col("rest")).alias("value"), "n") for level in levels]
     grams = values[0]
@@ -151,13 +151,13 @@ def _with_chances(grams: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
     found = grams.join(contexts, "context").withColumn("short", F.col("word") if size == 2 else _longer("inner", "word")).join(ends, "short")
     found = cut_lineage(found.select("context", _longer("context", "word").alias("gram"), "short", "n", "total", "p_short"))
 
-    once = F.col("total") - F.col("listed")
-    other = once * F.log(once / F.col("total") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))
+    rest = F.col("total") - F.col("listed")
+    other = rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))
     kept = (
         found.groupBy("context", "total")
         .agg(F.sum("n").alias("listed"), F.sum("p_short").alias("expected"), F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("p_short"))).alias("ratio"))
         .where(2 * (F.col("ratio") + F.coalesce(other, F.lit(0.0))) >= MIN_GAIN)
-        .select("context", F.log10((once + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest"))
+        .select("context", F.log10((rest + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest"))
     )
     own = F.col("n") / (F.col("total") + SMOOTHING) + F.pow(F.lit(10.0), "rest") * F.col("p_short")
     return cut_lineage(found.join(kept, "context", "left").withColumn("p", F.coalesce(own, "p_short")))

@@ -31,15 +31,15 @@ def plain_model(texts: list[list[bytes]], chance: dict) -> tuple[dict, dict]:
             after[g[:-1]][g[-1]] = n
         for context, following in after.items():
             total = sum(following.values())
-            listed = {w: n for w, n in following.items() if n > 1}
+            listed = {w: n for w, n in following.items() if n >= W.LISTED}
             if not listed:
                 continue
             short = {w: p[context[1:] + (w,)] for w in listed}
-            once = total - sum(listed.values())
+            others = total - sum(listed.values())
             gain = sum(n * math.log(n / total / short[w]) for w, n in listed.items())
-            gain += once * math.log(once / total / max(1 - sum(short.values()), 1e-12)) if once else 0
+            gain += others * math.log(others / total / max(1 - sum(short.values()), 1e-12)) if others else 0
             if 2 * gain >= W.MIN_GAIN:
-                rest[context] = (once + W.SMOOTHING) / (total + W.SMOOTHING)
+                rest[context] = (others + W.SMOOTHING) / (total + W.SMOOTHING)
             for w, n in listed.items():
                 p[context + (w,)] = n / (total + W.SMOOTHING) + rest[context] * short[w] if context in rest else short[w]
     return p, rest
@@ -54,7 +54,7 @@ def test_contexts_equal_plain_counting(spark, monkeypatch, held):
     split = [t.encode().split() + [W.END] for t in texts]
     counts = Counter(w for t in split for w in t)
     chance = {w: n / sum(counts.values()) for w, n in counts.items()}
-    words = spark.createDataFrame([(gram((w,)), n, chance[w]) for w, n in counts.items() if n > 1], "gram long, n long, p double")
+    words = spark.createDataFrame([(gram((w,)), n, chance[w]) for w, n in counts.items()], "gram long, n long, p double")
     singles, grams = W.learn_contexts(spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(3), words)
 
     p, rest = plain_model(split, chance)
