@@ -31,8 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightline.llm.word_contexts import END, LONGEST, GramFilter, gram_blocks, learn_contexts, tokens
-from freightline.session import cut_lineage
+from freightline.llm.word_contexts import END, LONGEST, GramFilter, gram_blocks, learn_contexts, stored, tokens
 
 DEPTH = 5
 MIN_GAIN = 30.0
@@ -53,20 +52,20 @@ def score_texts(documents: DataFrame, held_out: Column, id: str = "doc_id", text
     Documents for which ``held_out`` is true are scored but not learned from.
     """
     rows = documents.select(F.col(id).alias("id"), held_out.alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
-    counted = cut_lineage(_count_tokens(rows))
+    counted = stored(_count_tokens(rows))
     stats = counted.where("n_train > 0").agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n_train") == 1))
     total, distinct, once = stats.first()
 
     new = (once + 1) / (total + 1)  # the chance that a token was never seen
     seen = F.log10((1 - new) * F.col("n_train") / float(max(total, 1)))
     spelled = _score_tokens(counted, _tree(counted)).withColumn("score", _log_sum(F.col("score") + math.log10(new), seen))
-    spelled = cut_lineage(spelled.withColumn("gram", F.xxhash64("token")))
+    spelled = stored(spelled.withColumn("gram", F.xxhash64("token")))
     known = spelled.where("n_train > 0").select("gram", F.col("n_train").alias("n"), F.pow(F.lit(10.0), "score").alias("p"))
     contexts, grams = learn_contexts(rows.where("not held_out").select("text"), known)
     scored = spelled.join(contexts.select("gram", "value"), "gram", "left")
-    scored = cut_lineage(scored.withColumn("score", F.col("score") + F.coalesce("value", F.lit(0.0))).drop("value"))
+    scored = stored(scored.withColumn("score", F.col("score") + F.coalesce("value", F.lit(0.0))).drop("value"))
 
-    summed = cut_lineage(_sum_hot(rows, scored, grams)).withColumn("row", F.monotonically_increasing_id())
+    summed = stored(_sum_hot(rows, scored, grams).withColumn("row", F.monotonically_increasing_id()))
     values = scored.select("gram", (F.col("n_train") > 0).cast("long").alias("known"), F.log10(F.col("n_train") + 1).alias("base"), "score")
     values = values.union(grams.select("gram", F.lit(0).cast("long"), F.lit(0.0), "value"))
     rare = (
@@ -168,11 +167,11 @@ def _tree(counted: DataFrame) -> DataFrame:
 
     # unseen words are like rare ones, so each distinct token counts once
     longest = counted.where("n_train > 0").select("token", F.lit(1).cast("long").alias("n")).mapInArrow(count, "run bigint, n bigint")
-    longest = cut_lineage(longest.groupBy("run").agg(F.sum("n").alias("n")))
+    longest = stored(longest.groupBy("run").agg(F.sum("n").alias("n")))
     sizes = longest.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("size"), "run", "n")
     runs = sizes.groupBy("size", _low_bytes("run", F.col("size") + 1).alias("run")).agg(F.sum("n").alias("n"))
     contexts = runs.groupBy("size", F.shiftright("run", 8).alias("context")).agg(F.sum("n").alias("total"))
-    runs = cut_lineage(runs.withColumn("context", F.shiftright("run", 8)).join(contexts, ["size", "context"]))
+    runs = stored(runs.withColumn("context", F.shiftright("run", 8)).join(contexts, ["size", "context"]))
 
     shorter = runs.select((F.col("size") + 1).alias("size"), F.col("run").alias("short"), (F.col("n") / F.col("total")).alias("p"))
     ratio = F.col("n") * F.log(F.col("n") / F.col("total") / F.col("p"))
@@ -186,7 +185,7 @@ def _tree(counted: DataFrame) -> DataFrame:
     # with a context, all its shorter forms are kept
     kept = kept.select(F.explode(F.sequence(F.lit(0), "size")).alias("size"), "context")
     kept = kept.select("size", _low_bytes("context", F.col("size")).alias("context")).union(runs.where("size = 0").select("size", "context")).distinct()
-    return cut_lineage(runs.join(kept, ["size", "context"]).select("size", "run", "n"))
+    return stored(runs.join(kept, ["size", "context"]).select("size", "run", "n"))
 
 
 class SuffixTree:

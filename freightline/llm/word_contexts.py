@@ -14,6 +14,7 @@ plain sum over its grams, and a table (gram, value) is the whole model. It grows
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from freightline.llm.words import word_blocks
-from freightline.session import cut_lineage
+from freightline.session import checkpoint_dir
 
 #: Words in the longest contexts.
 LONGEST = 2
@@ -42,6 +43,13 @@ TURN = 21
 END = b"\n"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the session's shared folder: columns of Parquet take less than half the room of a checkpoint."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/scoring-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def tokens(text: bytes) -> Iterator[list[bytes]]:
     """The lower-cased (A-Z) words of a text in blocks, then an end mark."""
     yield from word_blocks(text.lower())
@@ -141,7 +149,7 @@ def learn_contexts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataF
     grams = values[0]
     for more in values[1:] + factors[1:]:
         grams = grams.union(more)
-    return factors[0], cut_lineage(grams.groupBy("gram").agg(F.sum("value").alias("value"), F.max("n").alias("n")))
+    return factors[0], stored(grams.groupBy("gram").agg(F.sum("value").alias("value"), F.max("n").alias("n")))
 
 
 def _with_chances(grams: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
@@ -149,7 +157,7 @@ def _with_chances(grams: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
     contexts = shorter.select(F.col("gram").alias("context"), F.col("n").alias("total"), F.col("short").alias("inner"))
     ends = shorter.select(F.col("gram").alias("short"), F.col("p").alias("p_short"))
     found = grams.join(contexts, "context").withColumn("short", F.col("word") if size == 2 else _longer("inner", "word")).join(ends, "short")
-    found = cut_lineage(found.select("context", _longer("context", "word").alias("gram"), "short", "n", "total", "p_short"))
+    found = stored(found.select("context", _longer("context", "word").alias("gram"), "short", "n", "total", "p_short"))
 
     rest = F.col("total") - F.col("listed")
     other = rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))
@@ -160,4 +168,4 @@ def _with_chances(grams: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
         .select("context", F.log10((rest + SMOOTHING) / (F.col("total") + SMOOTHING)).alias("rest"))
     )
     own = F.col("n") / (F.col("total") + SMOOTHING) + F.pow(F.lit(10.0), "rest") * F.col("p_short")
-    return cut_lineage(found.join(kept, "context", "left").withColumn("p", F.coalesce(own, "p_short")))
+    return stored(found.join(kept, "context", "left").withColumn("p", F.coalesce(own, "p_short")))
