@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.operators import analytics as A
+from freightline.operators import quality as Q
+from freightline.operators import shipment_extras as X
 from freightline.plans.warehouse import Warehouse
 
 
@@ -160,3 +162,37 @@ def lane_transit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median and 90th percentile of transit days per lane."""
     wh = _wh(spark, source_dir)
     return A.lane_transit_quantiles(wh.table("FactShipments"), wh.table("DimLocation"))
+
+
+def _freight_costs(wh: Warehouse) -> DataFrame:
+    return Q.freight_cost_analysis(X.costs_of_shipments(wh.table("FactShipments"), wh.source("freight_costs")))
+
+
+def freight_cost_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned and actual freight cost of each shipment, and planned over actual cost as its efficiency."""
+    return _freight_costs(_wh(spark, source_dir))
+
+
+def freight_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and negative freight costs, counted per rule."""
+    return Q.freight_cost_check(freight_cost_analysis(spark, source_dir))
+
+
+def freight_cost_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight cost per mode and month for closing the books: booked costs, and an estimate of those not billed yet."""
+    wh = _wh(spark, source_dir)
+    return X.freight_cost_accrual(wh.table("FactShipments"), wh.table("DimFreightType"), _freight_costs(wh))
+
+
+def customer_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How satisfied each customer is with on-time and with late deliveries.
+
+    Keeps the scored performance table, the report of its rules and the ratings that could not be used.
+    """
+    wh = _wh(spark, source_dir)
+    shipments = wh.table("FactShipments")
+    scores, unusable = X.usable_ratings(wh.source("delivery_ratings"), shipments)
+    wh.rebuild("rejects/delivery_ratings", lambda: unusable, ("FactShipments",))
+    performance = wh.rebuild("analytics/scored_performance", lambda: A.shipment_performance(shipments, scores), ("FactShipments",))
+    wh.rebuild("reports/scored_performance_quality", lambda: A.shipment_performance_check(performance), ("FactShipments",))
+    return X.customer_satisfaction(shipments, performance, wh.table("DimCustomer"))

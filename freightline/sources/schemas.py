@@ -47,6 +47,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "operation_types": schema("ID bigint, Designation string"),
     "freight_types": schema("ID bigint, Designation string"),
     "payment_terms": schema("ID bigint, Designation string, NumOfDays string"),
+    "freight_costs": schema("ID_Shipment bigint, CoutPrevu double, CoutReel double, DateSaisie timestamp_ntz"),
+    "delivery_ratings": schema("ID_Shipment bigint, Note int, DateAvis timestamp_ntz"),
     "places": schema("ID bigint, Libelle string, CreatedOnDate timestamp_ntz, Kind string"),
     "dossiers": schema(
         "ID bigint, DateDepart timestamp_ntz, DateArrivee timestamp_ntz, "
@@ -69,7 +71,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
+#: Tables that only reports read, after the warehouse was loaded.
+REPORT_TABLES = ("freight_costs", "delivery_ratings")
+#: Tables that the warehouse is loaded from.
+SOURCE_TABLES = tuple(name for name in SOURCE_SCHEMAS if name not in REPORT_TABLES)
 
 _HISTORY = ", EffectiveDate timestamp_ntz, ExpiryDate timestamp_ntz, IsCurrent boolean"
 
