@@ -39,6 +39,12 @@ def lane_volume_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.lane_volume_stream(spark, f"{source_dir}/shipments.parquet", wh.source("dossiers"), store, ckpt)
 
 
+def late_arrival_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per late shipment, while shipment lines and dossiers both stream in."""
+    store, ckpt = _stream_home(Warehouse(spark, source_dir), "late_arrival_alerts_stream")
+    return S.late_arrival_alerts(spark, f"{source_dir}/shipments.parquet", f"{source_dir}/dossiers.parquet", store, ckpt)
+
+
 def invoices_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales invoices streamed into the invoice fact, re-issued invoices upserted by ID."""
     wh = Warehouse(spark, source_dir)

@@ -111,6 +111,35 @@ def daily_shipments_stream(
     return table.read().select("date", F.col("shipment_count").cast("long"))
 
 
+def late_arrival_alerts(
+    spark: SparkSession, shipments_path: str, dossiers_path: str, store: TableStore, checkpoint: str,
+    least_delay: int = 1, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One alert per shipment and dossier that arrived ``least_delay`` days late or more; both tables stream in.
+
+    Whichever side comes first waits in the join's state, however long. An alert that is already in the table isn't
+    raised again; those that a batch added are ``KeyedTable.changes`` of its version. Lines or dossiers without an ID,
+    and dossiers without both dates, give no alert.
+    """
+    table = KeyedTable(spark, store.table_path("late_arrival_alerts"), ["ShipmentID", "DossierID"])
+    lines = read_stream(spark, shipments_path, "shipments", max_files_per_trigger).where("ID is not null")
+    late = read_stream(spark, dossiers_path, "dossiers", max_files_per_trigger).select(
+        F.col("ID").alias("DossierID"),
+        F.col("DateArrivee").alias("PlannedArrivalDate"),
+        F.col("DateArriveeReel").alias("ActualArrivalDate"),
+        F.datediff(F.to_date("DateArriveeReel"), F.to_date("DateArrivee")).alias("DeliveryVariance"),
+    )
+    late = late.where(F.col("DeliveryVariance") >= least_delay)
+    alerts = lines.select(F.col("ID").alias("ShipmentID"), F.col("ID_Dossier").alias("DossierID")).join(late, "DossierID")
+    columns = ["ShipmentID", "DossierID", "PlannedArrivalDate", "ActualArrivalDate", "DeliveryVariance"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_least(table, batch, [F.col("PlannedArrivalDate"), F.col("ActualArrivalDate")])
+
+    _run(alerts.select(columns).writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    return table.read().select(columns)
+
+
 def lane_volume_stream(
     spark: SparkSession, shipments_path: str, dossiers: DataFrame, store: TableStore, checkpoint: str,
     max_files_per_trigger: int | None = None,
