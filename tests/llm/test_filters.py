@@ -110,3 +110,11 @@ def test_every_shared_passage_is_found(spark, odd_documents, odd_rows):
     assert got == sorted(leaked(odd_rows, items))
     clean = decontamination.without_leaks(odd_documents, found)
     assert clean.columns == odd_documents.columns and clean.count() == sum(r[2] == 0 for r in got)
+
+
+def test_clean_documents_keep_columns_of_any_name(spark):
+    shared = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(1, f"so {shared} it is", 7), (2, "nothing shared", 8), (3, None, None)], "doc_id long, text string, leaked int")
+    found = decontamination.leaked_passages(documents, spark.createDataFrame([(1, shared)], "item_id long, text string"))
+    clean = decontamination.without_leaks(documents, found)
+    assert sorted(tuple(r) for r in clean.collect()) == [(2, "nothing shared", 8), (3, None, None)]
